@@ -23,7 +23,8 @@ MONTH_ABBREVIATIONS = [
     "Jul", "Aug", "Sep", "Oct", "Nov", "Dec",
 ]
 
-_DATE_SHAPE = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
+# Java regular expressions: \z anchors at the very end (``$`` would allow a final newline).
+_DATE_SHAPE = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -50,7 +51,7 @@ def country_items(c: str | Column) -> Column:
 
 def is_all_digits(c: str | Column) -> Column:
     """True when the text is one or more ASCII digits; NULL for NULL."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def year_from_text(c: str | Column) -> Column:
@@ -60,7 +61,7 @@ def year_from_text(c: str | Column) -> Column:
     and so do values beyond the int range.
     """
     text = _col(c).cast("string")
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def _month_number(name: Column) -> Column:

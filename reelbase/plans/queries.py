@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbase.plans import reports
+from reelbase.plans import day_batch, feed_checks, reports
+from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
 
 
@@ -94,3 +95,105 @@ def tv_season_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.run_all_reports(_active(spark, base_dir))
+
+
+# Feed reading, audits and validation ------------------------------------------------
+
+FIRST_FEED_DATE = "2021-01-04"
+
+
+def _feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        read_table(spark, base_dir, "title_feed"),
+        read_table(spark, base_dir, "status_feed"),
+        read_table(spark, base_dir, "feed_files"),
+    )
+
+
+def _day(spark: SparkSession, base_dir: str, feed_date: str) -> day_batch.DayBatch:
+    titles, status, files = _feeds(spark, base_dir)
+    return day_batch.day_batch(titles, status, files, feed_date)
+
+
+def read_title_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles rows with the fixed schema and their feed date."""
+    titles, _, files = _feeds(spark, base_dir)
+    return feeds.read_title_feed(titles, files)
+
+
+def read_status_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status rows without header lines, with their feed date."""
+    _, status, files = _feeds(spark, base_dir)
+    return feeds.read_status_feed(status, files)
+
+
+def check_feed_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    titles, status, files = _feeds(spark, base_dir)
+    return feed_checks.check_feed_manifest(files, titles, status)
+
+
+def late_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_checks.late_files(read_table(spark, base_dir, "feed_files"))
+
+
+def orphan_status_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    titles, status, files = _feeds(spark, base_dir)
+    return feed_checks.orphan_status_ids(status, titles, files)
+
+
+def conflicting_status_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, status, files = _feeds(spark, base_dir)
+    return feed_checks.conflicting_status_rows(status, files)
+
+
+def duplicate_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_checks.duplicate_feed_rows(read_table(spark, base_dir, "title_feed"))
+
+
+def new_titles_per_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    titles, _, files = _feeds(spark, base_dir)
+    return feed_checks.new_titles_per_date(titles, files)
+
+
+def departed_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    titles, _, files = _feeds(spark, base_dir)
+    return feed_checks.departed_titles(titles, files)
+
+
+def days_active_per_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, status, files = _feeds(spark, base_dir)
+    return feed_checks.days_active_per_title(status, files)
+
+
+def title_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_checks.title_name_collisions(read_table(spark, base_dir, "title_feed"))
+
+
+def parse_date_added(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_checks.parse_date_spellings(read_table(spark, base_dir, "title_feed"))
+
+
+def invalid_date_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_checks.invalid_date_values(read_table(spark, base_dir, "title_feed"))
+
+
+def reject_summary_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    titles, status, files = _feeds(spark, base_dir)
+    return feed_checks.reject_summary_by_date(titles, status, files)
+
+
+def stream_file_quality_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Field-rule outcomes per titles file, computed as one batch job."""
+    return feed_checks.file_quality(read_table(spark, base_dir, "title_feed"))
+
+
+def validate_feed(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
+    return day_batch.validate_day(_day(spark, base_dir, feed_date))
+
+
+def join_status(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
+    return day_batch.join_status_day(_day(spark, base_dir, feed_date))
+
+
+def unaccounted_rows(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
+    return day_batch.unaccounted_day(_day(spark, base_dir, feed_date))

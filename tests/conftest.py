@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -55,6 +56,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalize(value):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         return round(value, 6)
     if isinstance(value, (list, tuple)):
