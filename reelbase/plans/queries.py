@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbase.plans import day_batch, feed_checks, reports
+from reelbase.operators import store
+from reelbase.plans import daily_job, day_batch, feed_checks, reports
 from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
 
@@ -197,3 +198,102 @@ def join_status(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_
 
 def unaccounted_rows(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
     return day_batch.unaccounted_day(_day(spark, base_dir, feed_date))
+
+
+# Stored tables and the daily job ------------------------------------------------------
+
+LAST_FEED_DATE = "2021-02-28"
+RESUME_AFTER = "2021-01-31"
+
+
+def _fresh_tables(spark: SparkSession, base_dir: str, label: str) -> tuple[str, store.CatalogTables]:
+    """New tables in a new database, seeded with the folder's prior stored state."""
+    database = store.create_database(spark, label)
+    tables = store.CatalogTables.in_database(database)
+    store.create_tables(spark, tables)
+    store.load_prior_state(
+        spark, tables, read_table(spark, base_dir, "catalog_active"), read_table(spark, base_dir, "catalog_history")
+    )
+    return database, tables
+
+
+def filter_recent_loads(spark: SparkSession, base_dir: str, as_of: str = FIRST_FEED_DATE, days: int = 7) -> DataFrame:
+    """Stored active rows loaded within ``days`` before ``as_of``."""
+    return store.filter_recent_loads(read_table(spark, base_dir, "catalog_active"), as_of, days)
+
+
+def anti_join_history(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
+    """Raw rows of the date whose id is not among the recently loaded active ids."""
+    batch = _day(spark, base_dir, feed_date)
+    return store.anti_join_history(batch.titles, read_table(spark, base_dir, "catalog_active"), feed_date)
+
+
+def write_active_table(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
+    """The stored active table after merging the date's accepted rows."""
+    _, tables = _fresh_tables(spark, base_dir, "write_active")
+    batch = _day(spark, base_dir, feed_date)
+    daily_job.daily_load(spark, batch, tables, steps=["active"])
+    return spark.table(tables.active)
+
+
+def write_history_table(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
+    """The history table after archiving the date's rows that are not recently active."""
+    _, tables = _fresh_tables(spark, base_dir, "write_history")
+    batch = _day(spark, base_dir, feed_date)
+    daily_job.daily_load(spark, batch, tables, steps=["active", "history"])
+    return spark.table(tables.history)
+
+
+def rotate_retention(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
+    """Active and history tables after the merge, the archive and the expiry of old loads."""
+    _, tables = _fresh_tables(spark, base_dir, "rotate")
+    batch = _day(spark, base_dir, feed_date)
+    daily_job.daily_load(spark, batch, tables, steps=["active", "history", "expire"])
+    return store.stacked_tables(spark, tables)
+
+
+def quarantine_rejects(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
+    """The rejects table after storing the date's rejected rows."""
+    _, tables = _fresh_tables(spark, base_dir, "quarantine")
+    daily_job.daily_load(spark, _day(spark, base_dir, feed_date), tables, steps=["quarantine"])
+    return spark.table(tables.rejects)
+
+
+def daily_load(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
+    """The active table after the whole daily job for the date."""
+    _, tables = _fresh_tables(spark, base_dir, "daily_load")
+    return daily_job.daily_load(spark, _day(spark, base_dir, feed_date), tables).active
+
+
+def _staged(spark: SparkSession, base_dir: str, label: str):
+    database, tables = _fresh_tables(spark, base_dir, label)
+    titles, status, files = _feeds(spark, base_dir)
+    staged = daily_job.stage_feeds(spark, titles, status, files, database)
+    return tables, staged, files
+
+
+def backfill_daily_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final active and history tables after loading every feed date in order."""
+    tables, staged, files = _staged(spark, base_dir, "backfill")
+    dates = daily_job.feed_dates(files, FIRST_FEED_DATE, LAST_FEED_DATE)
+    daily_job.backfill_daily_loads(spark, staged, tables, dates)
+    return store.stacked_tables(spark, tables)
+
+
+def resume_backfill(spark: SparkSession, base_dir: str, stopped_after: str = RESUME_AFTER) -> DataFrame:
+    """A backfill stopped after ``stopped_after`` and in the middle of the next date,
+    then resumed from the load log; the final tables equal an uninterrupted backfill."""
+    tables, staged, files = _staged(spark, base_dir, "resume")
+    dates = daily_job.feed_dates(files, FIRST_FEED_DATE, LAST_FEED_DATE)
+    daily_job.backfill_daily_loads(spark, staged, tables, dates, stop_after=stopped_after)
+    interrupted = next(d for d in dates if d > stopped_after)
+    daily_job.daily_load(spark, staged.batch(spark, interrupted), tables, steps=["quarantine", "active"])
+    daily_job.resume_backfill(spark, staged, tables, dates)
+    return store.stacked_tables(spark, tables)
+
+
+def late_correction_reload(spark: SparkSession, base_dir: str, last_date: str = LAST_FEED_DATE) -> DataFrame:
+    """Loads that follow deliveries and rerun dates whose correction files arrive late."""
+    tables, staged, files = _staged(spark, base_dir, "corrections")
+    daily_job.replay_with_corrections(spark, staged, tables, files, last_date)
+    return store.stacked_tables(spark, tables)
