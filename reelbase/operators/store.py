@@ -188,8 +188,12 @@ def merge_day(
 
 
 def replace_rejects(spark: SparkSession, table: str, rejects: DataFrame, feed_date: str) -> None:
-    """Make the rejects table hold exactly ``rejects`` for ``feed_date``; other dates untouched."""
-    rows = rejects.select(*FEED_COLUMNS, "rejected_data", _date(feed_date).alias("feed_date")).checkpoint(eager=True)
+    """Make the rejects table hold exactly ``rejects`` for ``feed_date``; other dates untouched.
+
+    The rejects never derive from the rejects table itself, so no checkpoint is
+    needed before the overwrite.
+    """
+    rows = rejects.select(*FEED_COLUMNS, "rejected_data", _date(feed_date).alias("feed_date"))
     _replace_partition(spark, table, "feed_date", feed_date, rows, REJECT_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbase.operators import store
-from reelbase.plans import daily_job, day_batch, feed_checks, reports
+from reelbase.plans import analytics, daily_job, day_batch, feed_checks, reports
 from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
 
@@ -297,3 +297,62 @@ def late_correction_reload(spark: SparkSession, base_dir: str, last_date: str =
     tables, staged, files = _staged(spark, base_dir, "corrections")
     daily_job.replay_with_corrections(spark, staged, tables, files, last_date)
     return store.stacked_tables(spark, tables)
+
+
+# Catalog analytics -------------------------------------------------------------------
+
+
+def top_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_countries(_active(spark, base_dir))
+
+
+def country_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.country_share(_active(spark, base_dir))
+
+
+def category_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.category_by_year(_active(spark, base_dir))
+
+
+def cumulative_content_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.cumulative_content_growth(_active(spark, base_dir))
+
+
+def monthly_additions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.monthly_additions(_active(spark, base_dir))
+
+
+def release_lag_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.release_lag_by_type(_active(spark, base_dir))
+
+
+def movie_duration_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.movie_duration_by_decade(_active(spark, base_dir))
+
+
+def rating_mix_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.rating_mix_by_type(_active(spark, base_dir))
+
+
+def top_category_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_category_per_country(_active(spark, base_dir))
+
+
+def title_credits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.title_credits(_active(spark, base_dir))
+
+
+def actor_director_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.actor_director_pairs(_active(spark, base_dir))
+
+
+def actor_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.actor_pairs(_active(spark, base_dir))
+
+
+def prolific_actors_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.prolific_actors_by_decade(_active(spark, base_dir))
+
+
+def stratified_sample_titles(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    return analytics.stratified_sample_titles(_active(spark, base_dir), seed=seed)
