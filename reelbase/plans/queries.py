@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbase.operators import store
-from reelbase.plans import analytics, daily_job, day_batch, feed_checks, reports
+from reelbase.plans import analytics, daily_job, day_batch, feed_checks, feed_history, reports
 from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
 
@@ -356,3 +356,32 @@ def prolific_actors_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stratified_sample_titles(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     return analytics.stratified_sample_titles(_active(spark, base_dir), seed=seed)
+
+
+# Feed history ------------------------------------------------------------------------
+
+AS_OF_DATE = "2021-02-14"
+
+
+def latest_title_per_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    titles, _, files = _feeds(spark, base_dir)
+    return feed_history.latest_title_per_id(titles, files)
+
+
+def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, status, files = _feeds(spark, base_dir)
+    return feed_history.status_transitions(status, files)
+
+
+def catalog_as_of(spark: SparkSession, base_dir: str, as_of: str = AS_OF_DATE) -> DataFrame:
+    titles, status, files = _feeds(spark, base_dir)
+    return feed_history.catalog_as_of(titles, status, files, as_of)
+
+
+def title_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    titles, _, files = _feeds(spark, base_dir)
+    return feed_history.title_versions(titles, files)
+
+
+def name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_history.name_variants(read_table(spark, base_dir, "title_feed"))
