@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbase.operators import store
+from reelbase.operators import graph, sketches, store
 from reelbase.plans import analytics, daily_job, day_batch, feed_checks, feed_history, reports
 from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
@@ -385,3 +385,39 @@ def title_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_history.name_variants(read_table(spark, base_dir, "title_feed"))
+
+
+# Sketches and graphs -----------------------------------------------------------------
+
+
+def approx_distinct_actors_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_actors_by_country(_active(spark, base_dir))
+
+
+def approx_release_year_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_release_year_quantiles(_active(spark, base_dir))
+
+
+def approx_top_actors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_top_actors(read_table(spark, base_dir, "title_feed"))
+
+
+def approx_daily_distinct_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    titles, _, files = _feeds(spark, base_dir)
+    return sketches.approx_daily_distinct_ids(feeds.with_feed_date(titles.select("show_id", "feed_file"), files))
+
+
+def near_duplicate_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.near_duplicate_pairs(_active(spark, base_dir))
+
+
+def actor_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.actor_components(_active(spark, base_dir))
+
+
+def collaboration_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.collaboration_distance(_active(spark, base_dir))
+
+
+def person_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.person_rank(_active(spark, base_dir))
