@@ -117,46 +117,63 @@ def co_appearance_edges(active: DataFrame) -> DataFrame:
 
 
 def person_rank(
-    active: DataFrame, damping: float = 0.85, rel_tolerance: float = 1e-6, max_iterations: int = 1000
+    active: DataFrame,
+    damping: float = 0.85,
+    rel_tolerance: float = 1e-6,
+    max_iterations: int = 1000,
+    steps_per_round: int = 5,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Random-walk importance of each actor (PageRank with uniform teleport).
 
     ``r(v) = (1-d)/N + d * (sum of r(u)/deg(u) over neighbours u + dangling mass / N)``,
-    where actors without edges spread their score uniformly. Power iteration stops
-    when the remaining error, bounded by ``delta * d / (1 - d)`` for the last total
-    absolute change ``delta``, is below ``rel_tolerance`` times the smallest possible
-    score ``(1 - d) / N``; scores sum to 1.
+    where actors without edges spread their score uniformly. Scores sum to 1.
+
+    Edges and scores are hash-partitioned on the actor once, so each power step
+    shuffles only the per-neighbour contributions. Actors without edges all share
+    one score, so their mass follows a scalar recurrence on the driver. Steps run
+    in rounds of ``steps_per_round``; each round is checkpointed (bounding the
+    lineage) and stops the iteration when no score moved by more than
+    ``rel_tolerance`` of itself over the round, which bounds the remaining error by
+    ``rel_tolerance * d / (1 - d)`` relative.
     """
-    edges = co_appearance_edges(active).checkpoint()
-    nodes = actors(active)
+    spark = active.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = co_appearance_edges(active).repartition(parts, "src").checkpoint()
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    graph = nodes.join(degree.withColumnRenamed("src", "actor"), "actor", "left").select(
-        "actor", F.coalesce("deg", F.lit(0)).alias("deg")
-    ).checkpoint()
-    n = graph.count()
+    graph = (
+        actors(active)
+        .join(degree.withColumnRenamed("src", "actor"), "actor", "left")
+        .select("actor", F.coalesce("deg", F.lit(0)).alias("deg"))
+        .repartition(parts, "actor")
+        .checkpoint()
+    )
+    counts = graph.agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("deg") == 0, 1).otherwise(0)).alias("nd")).first()
+    n, n_dangling = counts["n"], counts["nd"] or 0
     if n == 0:
         return graph.select("actor", F.lit(0.0).alias("score"))
-    tolerance = rel_tolerance * (1 - damping) / n * (1 - damping) / damping
     ranks = graph.select("actor", "deg", F.lit(1.0 / n).alias("score")).checkpoint()
-    dangling = ranks.where(F.col("deg") == 0).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_iterations):
-        contrib = (
-            edges.join(ranks.select(F.col("actor").alias("src"), (F.col("score") / F.col("deg")).alias("c")), "src")
-            .groupBy("dst")
-            .agg(F.sum("c").alias("c"))
+    dangling = n_dangling / n
+    for _ in range(0, max_iterations, steps_per_round):
+        current = ranks
+        for _ in range(steps_per_round):
+            contrib = (
+                edges.join(current.select(F.col("actor").alias("src"), (F.col("score") / F.col("deg")).alias("c")), "src")
+                .groupBy("dst")
+                .agg(F.sum("c").alias("c"))
+            )
+            teleport = (1 - damping) / n + damping * dangling / n
+            current = graph.join(contrib.withColumnRenamed("dst", "actor"), "actor", "left").select(
+                "actor", "deg", (F.lit(teleport) + damping * F.coalesce("c", F.lit(0.0))).alias("score")
+            )
+            dangling = n_dangling * teleport
+        current = current.checkpoint()
+        change = (
+            current.join(ranks.select("actor", F.col("score").alias("before")), "actor")
+            .agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("before")))
+            .first()[0]
         )
-        new = ranks.join(contrib.withColumnRenamed("dst", "actor"), "actor", "left").select(
-            "actor",
-            "deg",
-            (F.lit((1 - damping) / n) + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("score"),
-            F.col("score").alias("before"),
-        ).checkpoint()
-        stats = new.agg(
-            F.sum(F.abs(F.col("score") - F.col("before"))).alias("delta"),
-            F.sum(F.when(F.col("deg") == 0, F.col("score")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        ranks = new.drop("before")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tolerance:
+        ranks = current
+        if change is None or change < rel_tolerance:
             break
     return ranks.select("actor", "score")
