@@ -38,6 +38,9 @@ class CatalogTables:
     history: str
     rejects: str
     load_log: str
+    active_expired: str = ""
+    active_preload: str = ""
+    history_preload: str = ""
 
     @classmethod
     def in_database(cls, database: str) -> "CatalogTables":
@@ -46,8 +49,14 @@ class CatalogTables:
             history=f"{database}.catalog_history",
             rejects=f"{database}.feed_rejects",
             load_log=f"{database}.load_log",
+            active_expired=f"{database}.catalog_active_expired",
+            active_preload=f"{database}.catalog_active_preload",
+            history_preload=f"{database}.catalog_history_preload",
         )
 
+    def stored_tables(self) -> list[str]:
+        return [t for t in (self.active, self.history, self.active_expired, self.active_preload, self.history_preload) if t]
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; the loader keeps its state there."""
@@ -70,7 +79,7 @@ def _ddl(columns: list[str]) -> str:
 
 def create_tables(spark: SparkSession, tables: CatalogTables) -> None:
     """Create the active, history, rejects and load-log tables if they do not exist."""
-    for name in (tables.active, tables.history):
+    for name in tables.stored_tables():
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(STORED_COLUMNS)}) USING parquet PARTITIONED BY (created_date)"
         )
@@ -197,19 +206,42 @@ def replace_rejects(spark: SparkSession, table: str, rejects: DataFrame, feed_da
     _replace_partition(spark, table, "feed_date", feed_date, rows, REJECT_COLUMNS)
 
 
-def expire_loads(spark: SparkSession, table: str, as_of: str, days: int = 7) -> list[str]:
+def partition_dates(spark: SparkSession, table: str) -> list[str]:
+    """Load dates present as partitions (partition names only, never rows)."""
+    values = [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    return sorted(v for v in values if v != "__HIVE_DEFAULT_PARTITION__")
+
+
+def copy_partitions(spark: SparkSession, source: str, target: str, dates: list[str]) -> None:
+    """Make the ``dates`` partitions of ``target`` hold the rows ``source`` has for them."""
+    if not dates:
+        return
+    rows = spark.table(source).where(F.col("created_date").isin([dt.date.fromisoformat(d) for d in dates]))
+    if rows.isEmpty():
+        return
+    with dynamic_partition_overwrite(spark):
+        rows.select(*STORED_COLUMNS).write.insertInto(target, overwrite=True)
+
+
+def drop_partitions(spark: SparkSession, table: str, dates: list[str]) -> None:
+    for value in dates:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (created_date = DATE '{value}')")
+
+
+def expire_loads(
+    spark: SparkSession, table: str, as_of: str, days: int = 7, keep_in: str | None = None
+) -> list[str]:
     """Drop the load-date partitions older than ``as_of - days``; returns the dropped dates.
 
-    Only partition names are listed (one per load date), never rows.
+    With ``keep_in``, the expiring partitions are first copied into that table, so
+    a later reload of an earlier date can put them back.
     """
     cutoff = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)
-    dropped = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        value = row[0].split("=", 1)[1]
-        if value != "__HIVE_DEFAULT_PARTITION__" and dt.date.fromisoformat(value) < cutoff:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (created_date = DATE '{value}')")
-            dropped.append(value)
-    return dropped
+    expiring = [d for d in partition_dates(spark, table) if dt.date.fromisoformat(d) < cutoff]
+    if keep_in:
+        copy_partitions(spark, table, keep_in, expiring)
+    drop_partitions(spark, table, expiring)
+    return expiring
 
 
 def stacked_tables(spark: SparkSession, tables: CatalogTables) -> DataFrame:

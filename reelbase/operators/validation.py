@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbase.functions.columns import is_all_digits
+from reelbase.functions.columns import is_all_digits, year_from_text
 from reelbase.sources.schemas import FEED_COLUMNS, VALIDATED_COLUMNS
 
 # Reject reasons, exactly as the loader has always written them.
@@ -200,6 +200,11 @@ def reject_inactive(joined: DataFrame) -> DataFrame:
     return tag_reject_reason(joined.where(F.col("status") == "I"), INACTIVE)
 
 
+def year_from_text_column(name: str) -> Column:
+    """A text year column read as an int (see ``year_from_text``)."""
+    return year_from_text(name)
+
+
 def field_rule_outcomes(titles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each row's field-rule outcome: a reason, ``null type`` or ``passed``."""
     return titles.select(*keys, F.coalesce(field_outcome(), F.lit(PASSED)).alias("outcome"))
