@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbase.operators import graph, sketches, store
-from reelbase.plans import analytics, daily_job, day_batch, feed_checks, feed_history, reports
+from reelbase.plans import analytics, daily_job, day_batch, feed_checks, feed_history, learning, reports
 from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
 
@@ -421,3 +421,28 @@ def collaboration_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def person_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.person_rank(_active(spark, base_dir))
+
+
+# Learned models ----------------------------------------------------------------------
+
+
+def predict_missing_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    titles, _, files = _feeds(spark, base_dir)
+    return learning.predict_missing_rating(titles, files)
+
+
+def predict_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    titles, _, files = _feeds(spark, base_dir)
+    return learning.predict_categories(titles, files)
+
+
+def cluster_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.cluster_titles(_active(spark, base_dir))
+
+
+def forecast_monthly_additions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.forecast_monthly_additions(_active(spark, base_dir))
+
+
+def similar_titles_by_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.similar_titles_by_text(_active(spark, base_dir))
