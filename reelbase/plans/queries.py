@@ -9,9 +9,10 @@ the work lives in the modules they call, which take DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelbase.operators import graph, sketches, store
-from reelbase.plans import analytics, daily_job, day_batch, feed_checks, feed_history, learning, reports
+from reelbase.plans import analytics, daily_job, day_batch, feed_checks, feed_history, ingest, learning, reports
 from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
 
@@ -446,3 +447,40 @@ def forecast_monthly_additions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_titles_by_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return learning.similar_titles_by_text(_active(spark, base_dir))
+
+
+# Landing and analyst SQL -------------------------------------------------------------
+
+LANDED_BEFORE = "2021-01-31 00:00:00"
+LANDED_UNTIL = "2021-02-15 00:00:00"
+
+
+def catalog_sql_view(spark: SparkSession, base_dir: str, sql: str = ingest.EXAMPLE_CATALOG_SQL) -> DataFrame:
+    """An analyst's SQL over the active catalog, registered as the view ``catalog``."""
+    return ingest.catalog_sql_view(spark, _active(spark, base_dir), sql)
+
+
+def ingest_new_files(
+    spark: SparkSession, base_dir: str, landed_before: str = LANDED_BEFORE, until: str = LANDED_UNTIL
+) -> DataFrame:
+    """Rows landed for files delivered after ``landed_before`` up to ``until``.
+
+    Files delivered by ``landed_before`` are landed first (the earlier state). The
+    later landing then stops after writing the rows of half of its files without
+    logging them, and is restarted; every file still lands exactly once.
+    """
+    titles, status, files = _feeds(spark, base_dir)
+    database = store.create_database(spark, "landing")
+    landing, log = f"{database}.landed_rows", f"{database}.landed_files"
+    ingest.create_landing_tables(spark, landing, log)
+    ingest.ingest_new_files(spark, titles, status, files, landing, log, landed_before)
+    earlier = spark.table(log).select("file_name").checkpoint()
+    pending = ingest.files_to_land(spark, files, log, until)
+    half = pending.where(F.abs(F.xxhash64("file_name")) % 2 == 0)
+    ingest.land_rows(spark, titles, status, half, landing)
+    ingest.ingest_new_files(spark, titles, status, files, landing, log, until)
+    return (
+        spark.table(landing)
+        .join(earlier, "file_name", "left_anti")
+        .select("kind", "file_name", "feed_date", "show_id", "status", "title")
+    )
