@@ -150,3 +150,72 @@ rej AS (
   WHERE r IS NULL AND st.status = 'I')
 SELECT feed_date, r AS rejected_data, count(*) AS n FROM rej GROUP BY 1, 2
 """
+
+
+# The cascade's single steps over one date's batch, each as its own result.
+
+def rule_steps(batch: DayBatch) -> dict[str, DataFrame]:
+    """Every intermediate of the validation cascade for one date, by name.
+
+    ``filter_*`` are the survivors of each rule in turn, ``reject_*`` the rows each
+    rule tags, ``union_rejects`` all tagged rows, and the set operations compare
+    the survivors of consecutive rules (NULL equal to NULL, duplicates removed).
+    """
+    titles = batch.titles
+    f2 = v.filter_valid_type(titles)
+    f4 = v.filter_valid_year(f2)
+    f6 = v.filter_numeric_id(f4)
+    joined = v.join_status(f6, batch.status)
+    return {
+        "filter_valid_type": f2,
+        "reject_invalid_type": v.reject_invalid_type(titles.where(F.col("type").isNotNull())),
+        "filter_valid_year": f4,
+        "reject_invalid_year": v.reject_invalid_year(f2),
+        "filter_numeric_id": f6,
+        "reject_non_numeric_id": v.reject_non_numeric_id(f4),
+        "filter_active": v.filter_active(joined),
+        "reject_inactive": v.reject_inactive(joined),
+        "union_rejects": v.rejected_rows(v.validate_feed(titles, batch.status)).drop("status"),
+        "intersect_rows": v.intersect_rows_of(f2, f4),
+        "except_rows": v.except_rows_of(f4, f6),
+        "symmetric_difference": v.symmetric_difference_of(f2, f4),
+    }
+
+
+def _step_sql(body: str, feed_date: str = "2021-01-04") -> str:
+    return f"WITH {_batch_sql(feed_date)}\n{body}"
+
+
+_VALID_TYPE = "type IN ('Movie', 'TV Show')"
+_VALID_YEAR = "release_year BETWEEN 1800 AND 9999"
+_DIGITS = "regexp_full_match(show_id, '[0-9]+')"
+_F2 = f"SELECT {_COLS} FROM b WHERE {_VALID_TYPE}"
+_F4 = f"SELECT {_COLS} FROM b WHERE {_VALID_TYPE} AND {_VALID_YEAR}"
+_F6 = f"SELECT {_COLS} FROM b WHERE {_VALID_TYPE} AND {_VALID_YEAR} AND {_DIGITS}"
+
+RULE_STEP_SQL = {
+    "filter_valid_type": _step_sql(_F2),
+    "reject_invalid_type": _step_sql(f"SELECT {_COLS}, 'Invalid Type !' AS rejected_data FROM b WHERE NOT {_VALID_TYPE}"),
+    "filter_valid_year": _step_sql(_F4),
+    "reject_invalid_year": _step_sql(
+        f"SELECT DISTINCT {_COLS}, 'Invalid Release year !' AS rejected_data FROM b "
+        f"WHERE {_VALID_TYPE} AND coalesce(NOT ({_VALID_YEAR}), true)"
+    ),
+    "filter_numeric_id": _step_sql(_F6),
+    "reject_non_numeric_id": _step_sql(
+        f"SELECT DISTINCT {_COLS}, 'Non-numeric Show ID !' AS rejected_data FROM b "
+        f"WHERE {_VALID_TYPE} AND {_VALID_YEAR} AND coalesce(NOT {_DIGITS}, true)"
+    ),
+    "filter_active": _step_sql(
+        f"SELECT {_T_COLS}, st.status FROM tagged JOIN st ON tagged.show_id = st.show_id "
+        "WHERE r IS NULL AND st.status = 'A'"
+    ),
+    "reject_inactive": _step_sql(
+        f"SELECT {_T_COLS}, ' Show ID is inactive !' AS rejected_data FROM tagged "
+        "JOIN st ON tagged.show_id = st.show_id WHERE r IS NULL AND st.status = 'I'"
+    ),
+    "union_rejects": f"SELECT {_COLS}, rejected_data FROM ({validate_feed_sql()}) WHERE rejected_data IS NOT NULL",
+    "intersect_rows": _step_sql(f"({_F2}) INTERSECT ({_F4})"),
+    "except_rows": _step_sql(f"({_F4}) EXCEPT ({_F6})"),
+    "symmetric_difference": _step_sql(f"(({_F2}) EXCEPT ({_F4})) UNION ALL (({_F4}) EXCEPT ({_F2}))"),
+}

@@ -484,3 +484,29 @@ def ingest_new_files(
         .join(earlier, "file_name", "left_anti")
         .select("kind", "file_name", "feed_date", "show_id", "status", "title")
     )
+
+
+# Single steps of the validation cascade -------------------------------------------------
+
+
+def _step(name: str):
+    def run(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
+        return day_batch.rule_steps(_day(spark, base_dir, feed_date))[name]
+
+    run.__name__ = name
+    run.__doc__ = f"The ``{name}`` step of the validation cascade for one feed date."
+    return run
+
+
+filter_valid_type = _step("filter_valid_type")
+reject_invalid_type = _step("reject_invalid_type")
+filter_valid_year = _step("filter_valid_year")
+reject_invalid_year = _step("reject_invalid_year")
+filter_numeric_id = _step("filter_numeric_id")
+reject_non_numeric_id = _step("reject_non_numeric_id")
+filter_active = _step("filter_active")
+reject_inactive = _step("reject_inactive")
+union_rejects = _step("union_rejects")
+intersect_rows = _step("intersect_rows")
+except_rows = _step("except_rows")
+symmetric_difference = _step("symmetric_difference")
