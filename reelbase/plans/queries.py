@@ -445,9 +445,6 @@ def forecast_monthly_additions(spark: SparkSession, base_dir: str) -> DataFrame:
     return learning.forecast_monthly_additions(_active(spark, base_dir))
 
 
-def similar_titles_by_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    return learning.similar_titles_by_text(_active(spark, base_dir))
-
 
 # Landing and analyst SQL -------------------------------------------------------------
 
