@@ -200,21 +200,6 @@ def reject_inactive(joined: DataFrame) -> DataFrame:
     return tag_reject_reason(joined.where(F.col("status") == "I"), INACTIVE)
 
 
-def intersect_rows_of(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows in both; NULL equals NULL."""
-    return a.intersect(b)
-
-
-def except_rows_of(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows of ``a`` missing from ``b``."""
-    return a.subtract(b)
-
-
-def symmetric_difference_of(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows in exactly one of the two."""
-    return a.subtract(b).unionByName(b.subtract(a))
-
-
 def year_from_text_column(name: str) -> Column:
     """A text year column read as an int (see ``year_from_text``)."""
     return year_from_text(name)

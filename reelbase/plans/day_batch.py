@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelbase.functions.columns import year_from_text
 from reelbase.functions.sql_text import year_from_text_sql
+from reelbase.operators import relational as rel
 from reelbase.operators import validation as v
 from reelbase.sources.feeds import feed_batch
 from reelbase.sources.schemas import FEED_COLUMNS
@@ -176,9 +177,9 @@ def rule_steps(batch: DayBatch) -> dict[str, DataFrame]:
         "filter_active": v.filter_active(joined),
         "reject_inactive": v.reject_inactive(joined),
         "union_rejects": v.rejected_rows(v.validate_feed(titles, batch.status)).drop("status"),
-        "intersect_rows": v.intersect_rows_of(f2, f4),
-        "except_rows": v.except_rows_of(f4, f6),
-        "symmetric_difference": v.symmetric_difference_of(f2, f4),
+        "intersect_rows": rel.intersect_rows(f2, f4),
+        "except_rows": rel.except_rows(f4, f6),
+        "symmetric_difference": rel.symmetric_difference(f2, f4),
     }
 
 

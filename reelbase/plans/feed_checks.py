@@ -174,7 +174,7 @@ def file_quality(title_feed: DataFrame) -> DataFrame:
 
 def status_header_lines(status_feed: DataFrame) -> DataFrame:
     """Status rows that are header lines carried as data."""
-    return status_feed.where(is_header_line(status_feed))
+    return status_feed.where(is_header_line())
 
 
 # Reference SQL over the landed tables.

@@ -69,14 +69,14 @@ def read_title_feed(title_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     return with_feed_date(rows, feed_files).select(*FEED_COLUMNS, "feed_file", "feed_date")
 
 
-def is_header_line(status_rows: DataFrame) -> "F.Column":
+def is_header_line() -> F.Column:
     """A status row that is the file's header line carried as data."""
     return (F.col("show_id") == "show_id") & (F.col("status") == "status")
 
 
 def read_status_feed(status_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Landed status rows without header lines, with their feed date; values as sent."""
-    rows = status_feed.where(~F.coalesce(is_header_line(status_feed), F.lit(False)))
+    rows = status_feed.where(~F.coalesce(is_header_line(), F.lit(False)))
     return with_feed_date(rows, feed_files).select("show_id", "status", "feed_file", "feed_date")
 
 
