@@ -196,6 +196,24 @@ def merge_day(
     _replace_partition(spark, table, "created_date", load_date, merged, STORED_COLUMNS)
 
 
+def merge_dates(spark: SparkSession, table: str, batch: DataFrame, null_safe_ids: bool = False) -> None:
+    """``merge_day`` for a batch spanning several load dates, in one overwrite.
+
+    Only the partitions of the load dates present in the batch are read and
+    rewritten. The dates are collected first (one small row per date).
+    """
+    dates = [r.created_date for r in batch.select("created_date").distinct().collect()]
+    if not dates:
+        return
+    stored = spark.table(table).where(F.col("created_date").isin(dates))
+    keys = batch.select(F.col("show_id").alias("batch_id"), F.col("created_date").alias("batch_date")).distinct()
+    same_id = stored["show_id"].eqNullSafe(keys["batch_id"]) if null_safe_ids else stored["show_id"] == keys["batch_id"]
+    kept = stored.join(keys, same_id & (stored["created_date"] == keys["batch_date"]), "left_anti")
+    merged = kept.unionByName(batch.select(*STORED_COLUMNS)).checkpoint(eager=True)
+    with dynamic_partition_overwrite(spark):
+        merged.select(*STORED_COLUMNS).write.insertInto(table, overwrite=True)
+
+
 def replace_rejects(spark: SparkSession, table: str, rejects: DataFrame, feed_date: str) -> None:
     """Make the rejects table hold exactly ``rejects`` for ``feed_date``; other dates untouched.
 
