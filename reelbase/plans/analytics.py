@@ -262,3 +262,110 @@ WITH c AS (SELECT decade, actor, count(DISTINCT show_id) AS n FROM (
 SELECT decade, CAST(rk AS INTEGER) AS rank, actor, n FROM (
   SELECT *, row_number() OVER (PARTITION BY decade ORDER BY n DESC, actor) AS rk FROM c) WHERE rk <= 5
 """
+
+
+def _people(active: DataFrame) -> DataFrame:
+    """Distinct (title, person) over directors and cast of all of a title's rows."""
+    directors = active.select("show_id", F.explode(person_items("director")).alias("person"))
+    cast = active.select("show_id", F.explode(person_items("star_cast")).alias("person"))
+    return directors.unionByName(cast).distinct()
+
+
+def _first_per_group(rows: DataFrame, group: str, order: list[str], k: int, salts: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, in two stages: first within
+    salted sub-groups, then over the at most ``salts * k`` survivors, so a huge
+    group is never ranked by one task."""
+    salted = rows.withColumn("salt", F.abs(F.xxhash64(*order)) % salts)
+    w1 = Window.partitionBy(group, "salt").orderBy(*order)
+    stage = salted.withColumn("r", F.row_number().over(w1)).where(F.col("r") <= k).drop("r", "salt")
+    w2 = Window.partitionBy(group).orderBy(*order)
+    return stage.withColumn("r", F.row_number().over(w2)).where(F.col("r") <= k).drop("r")
+
+
+def similar_titles_by_people(active: DataFrame, k: int = 5, heavy_threshold: int = 1000) -> DataFrame:
+    """For each title, the ``k`` titles sharing the largest fraction of its people.
+
+    ``jaccard = shared / |union|`` over the distinct directors and cast of each
+    title; ties go to the smaller other id. Exact, without pairing every two titles
+    of a person credited on very many titles:
+
+    * people on at most ``heavy_threshold`` titles ("light") pair their titles
+      directly, giving every pair that shares a light person, scored exactly;
+    * for titles that share only heavily credited people, a title's best partners
+      through a set S of such people are among the first ``k + 1`` titles holding
+      all of S, ordered by people count and id (a title earlier in that order
+      shares at least as much and has no larger union). Each title therefore
+      looks only at those few titles for every subset of its heavy people.
+    """
+    people = _people(active).checkpoint()
+    credits = people.groupBy("person").agg(F.count(F.lit(1)).alias("titles"))
+    heavy = credits.where(F.col("titles") > heavy_threshold).select("person")
+    sizes = people.groupBy("show_id").agg(F.count(F.lit(1)).alias("size"))
+    heavy_sets = (
+        people.join(heavy, "person")
+        .groupBy("show_id")
+        .agg(F.array_sort(F.collect_list("person")).alias("heavy"))
+    )
+    titles = sizes.join(heavy_sets, "show_id", "left").select(
+        "show_id", "size", F.coalesce("heavy", F.array().cast("array<string>")).alias("heavy")
+    ).checkpoint()
+
+    light = people.join(heavy, "person", "left_anti")
+    a, b = light.alias("a"), light.alias("b")
+    light_pairs = (
+        a.join(b, (F.col("a.person") == F.col("b.person")) & (F.col("a.show_id") != F.col("b.show_id")))
+        .groupBy(F.col("a.show_id").alias("show_id"), F.col("b.show_id").alias("other_id"))
+        .agg(F.count(F.lit(1)).alias("light_shared"))
+    )
+
+    subsets = titles.where(F.size("heavy") > 0).select(
+        "show_id",
+        "size",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1).cast("long"), (F.pow(F.lit(2), F.size("heavy")) - 1).cast("long")),
+                lambda m: F.filter("heavy", lambda e, i: F.floor(m / F.pow(F.lit(2), i)) % 2 == 1),
+            )
+        ).alias("subset"),
+    )
+    leaders = _first_per_group(subsets, "subset", ["size", "show_id"], k + 1).select(
+        "subset", F.col("show_id").alias("other_id")
+    )
+    heavy_pairs = (
+        subsets.join(leaders, "subset")
+        .where(F.col("show_id") != F.col("other_id"))
+        .select("show_id", "other_id")
+        .distinct()
+        .withColumn("light_shared", F.lit(0).cast("bigint"))
+    )
+    candidates = light_pairs.unionByName(heavy_pairs).groupBy("show_id", "other_id").agg(
+        F.max("light_shared").alias("light_shared")
+    )
+    x = titles.select("show_id", F.col("size").alias("size_x"), F.col("heavy").alias("heavy_x"))
+    y = titles.select(F.col("show_id").alias("other_id"), F.col("size").alias("size_y"), F.col("heavy").alias("heavy_y"))
+    shared = F.col("light_shared") + F.size(F.array_intersect("heavy_x", "heavy_y"))
+    scored = (
+        candidates.join(x, "show_id").join(y, "other_id")
+        .withColumn("shared", shared.cast("bigint"))
+        .withColumn("jaccard", F.col("shared") / (F.col("size_x") + F.col("size_y") - F.col("shared")))
+        .where(F.col("shared") > 0)
+    )
+    w = Window.partitionBy("show_id").orderBy(F.desc("jaccard"), F.asc("other_id"))
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("show_id", F.col("rank").cast("int").alias("rank"), "other_id", "shared", "jaccard")
+
+
+SIMILAR_TITLES_BY_PEOPLE_SQL = f"""
+WITH a AS {_A},
+p AS (SELECT DISTINCT show_id, person FROM (
+        SELECT show_id, unnest({_PEOPLE.format(c="director")}) AS person FROM a
+        UNION ALL
+        SELECT show_id, unnest({_PEOPLE.format(c="star_cast")}) AS person FROM a)),
+sz AS (SELECT show_id, count(*) AS n FROM p GROUP BY 1),
+pairs AS (SELECT x.show_id, y.show_id AS other_id, count(*) AS shared FROM p x JOIN p y
+          ON x.person = y.person AND x.show_id <> y.show_id GROUP BY 1, 2),
+sc AS (SELECT pairs.*, shared / (sx.n + sy.n - shared) AS jaccard FROM pairs
+       JOIN sz sx ON sx.show_id = pairs.show_id JOIN sz sy ON sy.show_id = pairs.other_id)
+SELECT show_id, CAST(rk AS INTEGER) AS rank, other_id, shared, jaccard FROM (
+  SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY jaccard DESC, other_id) AS rk FROM sc) WHERE rk <= 5
+"""

@@ -507,3 +507,7 @@ union_rejects = _step("union_rejects")
 intersect_rows = _step("intersect_rows")
 except_rows = _step("except_rows")
 symmetric_difference = _step("symmetric_difference")
+
+
+def similar_titles_by_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.similar_titles_by_people(_active(spark, base_dir))
