@@ -207,3 +207,96 @@ k AS (SELECT name, lower(trim(regexp_replace(nfc_normalize(name), '[ \\t\\n\\r\\
 SELECT name_key, list_sort(list(DISTINCT name)) AS spellings, count(*) AS n FROM k
 GROUP BY 1 HAVING count(DISTINCT name) >= 2
 """
+
+
+# Stored forms: a keyed current table and a versions table that later dates extend.
+
+CURRENT_BUCKETS = 64
+CURRENT_COLUMNS = ["show_id", "feed_date", "delivered_at", "feed_file", *OTHER_COLUMNS]
+VERSION_COLUMNS = ["show_id", "valid_from", "valid_to", "is_current", *OTHER_COLUMNS]
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("show_id"), F.lit(CURRENT_BUCKETS)).cast("int")
+
+
+def create_current_table(spark, table: str) -> None:
+    """Keyed current-row table, partitioned by a hash bucket of the id so a merge
+    rewrites only the buckets its updates touch."""
+    cols = ", ".join(
+        f"`{c}` {'DATE' if c == 'feed_date' else 'TIMESTAMP' if c == 'delivered_at' else 'STRING'}"
+        for c in CURRENT_COLUMNS
+    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, bucket INT) USING parquet PARTITIONED BY (bucket)")
+
+
+def merge_current(spark, table: str, title_feed: DataFrame, feed_files: DataFrame) -> None:
+    """Upsert landed titles rows into the keyed current table: per id, the row of the
+    largest (feed_date, delivered_at) wins (see ``latest_title_per_id``)."""
+    from reelbase.operators.store import dynamic_partition_overwrite
+
+    updates = _dated_titles(title_feed, feed_files).select(*CURRENT_COLUMNS).withColumn("bucket", _bucket())
+    touched = updates.select("bucket").distinct()
+    stored = spark.table(table).join(touched, "bucket", "left_semi")
+    merged = stored.unionByName(updates).groupBy("bucket", "show_id").agg(
+        F.max(F.struct("feed_date", "delivered_at", "feed_file", *OTHER_COLUMNS)).alias("r")
+    ).select(*[F.col(f"r.{c}") if c != "show_id" else F.col("show_id") for c in CURRENT_COLUMNS], "bucket")
+    merged = merged.checkpoint(eager=True)
+    with dynamic_partition_overwrite(spark):
+        merged.write.insertInto(table, overwrite=True)
+
+
+def read_current(spark, table: str) -> DataFrame:
+    """The current table in the ``latest_title_per_id`` layout."""
+    return spark.table(table).select("show_id", "feed_date", "feed_file", *OTHER_COLUMNS)
+
+
+def _states(tuples: DataFrame) -> DataFrame:
+    encoded = F.to_json(F.struct(*OTHER_COLUMNS), {"ignoreNullFields": "false"})
+    return tuples.groupBy("show_id", "feed_date").agg(F.sort_array(F.collect_list(encoded)).alias("state"))
+
+
+def create_versions_table(spark, table: str) -> None:
+    cols = ", ".join(
+        f"`{c}` {'DATE' if c in ('valid_from', 'valid_to') else 'BOOLEAN' if c == 'is_current' else 'STRING'}"
+        for c in VERSION_COLUMNS
+    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet")
+
+
+def extend_versions(spark, table: str, title_feed: DataFrame, feed_files: DataFrame) -> None:
+    """Extend the stored versions with feed rows of later dates.
+
+    Each title's open version (``is_current``) stands for its state so far; a new
+    version starts on every later date whose state differs from the previous one.
+    The open version is closed at the first new start; titles seen for the first
+    time start their first version. Rows of other titles are kept as stored.
+    """
+    stored = spark.table(table)
+    rows = _dated_titles(title_feed, feed_files).where(F.col("feed_date").isNotNull())
+    tuples = rows.select("show_id", "feed_date", *OTHER_COLUMNS).distinct()
+    new_states = _states(tuples)
+    open_rows = stored.where(F.col("is_current"))
+    open_states = _states(open_rows.select("show_id", F.col("valid_from").alias("feed_date"), *OTHER_COLUMNS))
+    sequence = new_states.withColumn("is_new", F.lit(True)).unionByName(open_states.withColumn("is_new", F.lit(False)))
+    w = Window.partitionBy("show_id").orderBy("feed_date")
+    starts = sequence.withColumn("prev", F.lag("state").over(w)).where(
+        F.col("is_new") & (F.col("prev").isNull() | (F.col("prev") != F.col("state")))
+    )
+    new_versions = starts.select(
+        "show_id", F.col("feed_date").alias("valid_from"), F.lead("feed_date").over(w).alias("valid_to")
+    )
+    added = (
+        tuples.withColumnRenamed("feed_date", "valid_from")
+        .join(new_versions, ["show_id", "valid_from"])
+        .select("show_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *OTHER_COLUMNS)
+    )
+    first_new = new_versions.groupBy("show_id").agg(F.min("valid_from").alias("closed_at"))
+    closed = open_rows.join(first_new, "show_id").select(
+        "show_id", "valid_from", F.col("closed_at").alias("valid_to"), F.lit(False).alias("is_current"), *OTHER_COLUMNS
+    )
+    untouched = stored.join(first_new, "show_id", "left_anti").unionByName(
+        stored.where(~F.col("is_current")).join(first_new, "show_id", "left_semi")
+    )
+    result = untouched.unionByName(closed).unionByName(added).select(*VERSION_COLUMNS).checkpoint(eager=True)
+    result.write.insertInto(table, overwrite=True)

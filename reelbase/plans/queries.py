@@ -364,9 +364,23 @@ def stratified_sample_titles(spark: SparkSession, base_dir: str, seed: int = 42)
 AS_OF_DATE = "2021-02-14"
 
 
+SPLIT_DATE = "2021-02-01"
+
+
+def _split_by_date(titles: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Titles rows of files dated before ``SPLIT_DATE``, and of the rest."""
+    early = files.where(F.col("feed_date") < F.lit(SPLIT_DATE).cast("date")).select(F.col("file_name").alias("feed_file"))
+    return titles.join(early, "feed_file", "left_semi"), titles.join(early, "feed_file", "left_anti")
+
+
 def latest_title_per_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed current-row table after merging the feed in two deliveries."""
     titles, _, files = _feeds(spark, base_dir)
-    return feed_history.latest_title_per_id(titles, files)
+    table = f"{store.create_database(spark, 'current')}.current_titles"
+    feed_history.create_current_table(spark, table)
+    for part in _split_by_date(titles, files):
+        feed_history.merge_current(spark, table, part, files)
+    return feed_history.read_current(spark, table)
 
 
 def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,8 +394,13 @@ def catalog_as_of(spark: SparkSession, base_dir: str, as_of: str = AS_OF_DATE) -
 
 
 def title_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored versions table, built from the earlier dates and extended by the later ones."""
     titles, _, files = _feeds(spark, base_dir)
-    return feed_history.title_versions(titles, files)
+    table = f"{store.create_database(spark, 'versions')}.title_versions"
+    feed_history.create_versions_table(spark, table)
+    for part in _split_by_date(titles, files):
+        feed_history.extend_versions(spark, table, part, files)
+    return spark.table(table)
 
 
 def name_variants(spark: SparkSession, base_dir: str) -> DataFrame:

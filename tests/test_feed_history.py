@@ -33,3 +33,21 @@ def test_name_key_ignores_case_spacing_and_composition(name):
     variants = [name.upper(), "  " + name + " ", unicodedata.normalize("NFD", name), name.replace(" ", "  ")]
     for v in variants:
         assert name_key_text(v) == name_key_text(name)
+
+
+def test_versions_extended_in_steps_equal_one_pass(spark, odd):
+    from reelbase.sources.tables import read_table
+
+    titles, files = read_table(spark, odd, "title_feed"), read_table(spark, odd, "feed_files")
+    stored = spark_rows(queries.title_versions(spark, odd))
+    one_pass = spark_rows(feed_history.title_versions(titles, files))
+    assert as_bag(stored) == as_bag(one_pass)
+
+
+def test_current_table_merged_in_steps_equals_one_pass(spark, odd):
+    from reelbase.sources.tables import read_table
+
+    titles, files = read_table(spark, odd, "title_feed"), read_table(spark, odd, "feed_files")
+    stored = spark_rows(queries.latest_title_per_id(spark, odd))
+    one_pass = spark_rows(feed_history.latest_title_per_id(titles, files))
+    assert as_bag(stored) == as_bag(one_pass)
