@@ -138,3 +138,16 @@ def test_storage_scenarios(spark, feeds):
     assert dropped == [str(day - dt.timedelta(days=8))]
     dates = {r.created_date for r in spark.table(tables.active).select("created_date").distinct().collect()}
     assert dates == {day, day - dt.timedelta(days=7)}
+
+
+def test_report_preview_prints_whole_cells(spark, feeds):
+    titles, status = feeds
+    accepted = store.to_stored_layout(v.accepted_rows(v.validate_feed(titles, status)), DAY)
+    text = rel.report_preview(reports.content_by_country(reports.scan_active_table(accepted)))
+    assert "India, France" in text and "|country" in text.replace(" ", "")
+
+
+def test_sql_over_view_reads_the_named_rows(spark, feeds):
+    titles, _ = feeds
+    out = rel.sql_over_view(spark, titles, "edge_titles", "SELECT count(*) AS n FROM edge_titles WHERE type = 'Movie'")
+    assert out.first().n == 10
