@@ -66,7 +66,7 @@ def licence_matches(
 
     Of similar licences only the closest counts for a line, and of equal ones the last by name.
     ``line`` counts from 1 and is 0 where the whole text matches best; of equal scores the first stays. Documents without a notice, or without text, have no row, and repeated
-    rows give repeated matches only as one. ``templates`` is a fixed small collection.
+    rows give repeated matches only as one. ``templates`` is a fixed small collection that every task receives.
     """
     filed = filed_templates(docs, templates, threshold)
     fewest = min(math.ceil(len(t.split()) / 4) for t in templates.values())
@@ -77,7 +77,7 @@ def licence_matches(
     pairs = docs.select(F.col(id_col).alias("id"), F.explode(spoken).alias("p")).select(
         "id", "p.line", word_bigrams(F.col("p.passage")).alias("pairs")
     )
-    sized = pairs.withColumn("n_pairs", F.size("pairs")).join(filed, "n_pairs")
+    sized = pairs.withColumn("n_pairs", F.size("pairs")).join(F.broadcast(filed), "n_pairs")
     shared = F.size(F.array_intersect("pairs", "template_pairs"))
     scored = sized.select("id", "licence", "line", (2 * shared / (F.col("n_pairs") + F.size("template_pairs"))).alias("score"))
     closest = scored.where(F.col("score") >= threshold).groupBy("id", "line").agg(
