@@ -13,6 +13,8 @@ completed iteration.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def star_edges(active: DataFrame) -> DataFrame:
     return spokes.select("e.src", "e.dst").distinct()
 
 
-def actor_components(active: DataFrame, max_iterations: int = 100) -> DataFrame:
+def actor_components(active: DataFrame) -> DataFrame:
     """Each actor with its component's smallest name (binary order).
 
     Minimum-label propagation along the star edges, with a pointer-jumping step
@@ -52,7 +54,7 @@ def actor_components(active: DataFrame, max_iterations: int = 100) -> DataFrame:
     labels = (
         cast_memberships(active).groupBy("actor").agg(F.min("actor").alias("component")).checkpoint()
     )
-    for _ in range(max_iterations):
+    while True:
         offered = (
             edges.join(labels.withColumnRenamed("actor", "dst"), "dst")
             .groupBy(F.col("src").alias("actor"))
@@ -74,7 +76,6 @@ def actor_components(active: DataFrame, max_iterations: int = 100) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} iterations")
 
 
 def most_credited_actor(active: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def most_credited_actor(active: DataFrame) -> DataFrame:
     return credits.groupBy("actor").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("actor")).limit(1)
 
 
-def collaboration_distance(active: DataFrame, max_hops: int = 1000) -> DataFrame:
+def collaboration_distance(active: DataFrame) -> DataFrame:
     """Hops from the most credited actor to every actor reachable from them.
 
     Breadth-first search through casts: the frontier's casts give the next ring of
@@ -92,7 +93,7 @@ def collaboration_distance(active: DataFrame, max_hops: int = 1000) -> DataFrame
     members = cast_memberships(active).checkpoint()
     frontier = most_credited_actor(active).select("actor", F.lit(0).alias("hops")).checkpoint()
     reached = frontier
-    for hop in range(1, max_hops + 1):
+    for hop in itertools.count(1):
         casts = frontier.join(members, "actor").select("star_cast").distinct()
         ring = (
             casts.join(members, "star_cast").select("actor").distinct()
@@ -104,7 +105,6 @@ def collaboration_distance(active: DataFrame, max_hops: int = 1000) -> DataFrame
             return reached
         reached = reached.unionByName(ring).checkpoint()
         frontier = ring
-    raise RuntimeError(f"search did not finish within {max_hops} hops")
 
 
 def co_appearance_edges(active: DataFrame) -> DataFrame:
@@ -120,7 +120,6 @@ def person_rank(
     active: DataFrame,
     damping: float = 0.85,
     rel_tolerance: float = 1e-6,
-    max_iterations: int = 1000,
     steps_per_round: int = 5,
     partitions: int | None = None,
 ) -> DataFrame:
@@ -154,7 +153,7 @@ def person_rank(
         return graph.select("actor", F.lit(0.0).alias("score"))
     ranks = graph.select("actor", "deg", F.lit(1.0 / n).alias("score")).checkpoint()
     dangling = n_dangling / n
-    for _ in range(0, max_iterations, steps_per_round):
+    while True:
         current = ranks
         for _ in range(steps_per_round):
             contrib = (
@@ -175,5 +174,4 @@ def person_rank(
         )
         ranks = current
         if change is None or change < rel_tolerance:
-            break
-    return ranks.select("actor", "score")
+            return ranks.select("actor", "score")

@@ -467,8 +467,8 @@ def forecast_monthly_additions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Landing and analyst SQL -------------------------------------------------------------
 
-LANDED_BEFORE = "2021-01-31 00:00:00"
-LANDED_UNTIL = "2021-02-15 00:00:00"
+LANDED_BEFORE = "2021-01-31 00:00:00+00:00"
+LANDED_UNTIL = "2021-02-15 00:00:00+00:00"
 
 
 def catalog_sql_view(spark: SparkSession, base_dir: str, sql: str = ingest.EXAMPLE_CATALOG_SQL) -> DataFrame:

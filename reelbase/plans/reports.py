@@ -85,7 +85,7 @@ def oldest_content(active: DataFrame) -> DataFrame:
 
 def content_by_country(active: DataFrame) -> DataFrame:
     """Rows with a country text (whole, never split), sorted by country."""
-    return filter_non_empty(active, "country").select("country", "title").orderBy("country")
+    return filter_non_empty(active, "country").select("country", "title").orderBy("country", "title")
 
 
 def content_by_country_and_title(active: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def standup_by_country(active: DataFrame, category: str = "Stand-Up Comedy") ->
         "title", "country", "release_year", F.explode(list_items("listed_in")).alias("item")
     )
     return items.where(F.col("item").contains(category)).select("title", "country", "release_year").orderBy(
-        "country"
+        "country", "title", "release_year"
     )
 
 

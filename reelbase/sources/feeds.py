@@ -81,8 +81,12 @@ def read_status_feed(status_feed: DataFrame, feed_files: DataFrame) -> DataFrame
 
 
 def feed_batch(rows: DataFrame, feed_files: DataFrame, feed_date: str, kind: str | None = None) -> DataFrame:
-    """Rows of the files whose business date is ``feed_date`` (a semi-join on the manifest)."""
+    """Rows of the files whose business date is ``feed_date`` .
+
+    A date has a few files. Their names are looked up first, so that the filter reaches the scan.
+    """
     files = feed_files.where(F.col("feed_date") == F.lit(feed_date).cast("date"))
     if kind is not None:
         files = files.where(F.col("kind") == kind)
-    return rows.join(files.select(F.col("file_name").alias("feed_file")), "feed_file", "left_semi")
+    names = [row.file_name for row in files.select("file_name").distinct().collect()]
+    return rows.where(F.col("feed_file").isin(names))
