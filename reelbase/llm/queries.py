@@ -75,17 +75,17 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    return token_digests(read_table(spark, base_dir, "documents"))
+    return encoded_texts(read_table(spark, base_dir, "documents")).drop("ids")
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Encodes texts with the ranks in the folder TOKENIZER_DIR and digests ids and decoded bytes."""
+def encoded_texts(docs: DataFrame) -> DataFrame:
+    """Token ids of texts by the ranks in the folder TOKENIZER_DIR, with digests of ids and decoded bytes."""
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     encoded = byte_pairs.encode_texts(docs, ranks)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2(byte_pairs.decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"), "ids",
     )
 
 
