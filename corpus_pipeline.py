@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the ids of every remaining document."""
-    return queries.token_digests(docs)
+    """The token ids of every remaining document, with their number and digests."""
+    return queries.encoded_texts(docs)
 
 
 STAGES = [
