@@ -77,8 +77,14 @@ def _ddl(columns: list[str]) -> str:
     return ", ".join(f"`{c}` {_TYPES.get(c, 'STRING')}" for c in columns)
 
 
-def create_tables(spark: SparkSession, tables: CatalogTables) -> None:
-    """Create the active, history, rejects and load-log tables if they do not exist."""
+def create_tables(
+    spark: SparkSession, tables: CatalogTables, prior: tuple[DataFrame, DataFrame] | None = None
+) -> None:
+    """Create the active, history, rejects and load-log tables if they do not exist.
+
+    New tables are filled from ``prior``, the active and history rows of an earlier state. The load log
+    comes last, so a run that stopped before it existed is filled anew by the next.
+    """
     for name in tables.stored_tables():
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(STORED_COLUMNS)}) USING parquet PARTITIONED BY (created_date)"
@@ -86,6 +92,8 @@ def create_tables(spark: SparkSession, tables: CatalogTables) -> None:
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {tables.rejects} ({_ddl(REJECT_COLUMNS)}) USING parquet PARTITIONED BY (feed_date)"
     )
+    if prior is not None and not spark.catalog.tableExists(tables.load_log):
+        load_prior_state(spark, tables, *prior)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {tables.load_log} (feed_date DATE, finished_at TIMESTAMP, run_id STRING) USING parquet"
     )
@@ -93,8 +101,8 @@ def create_tables(spark: SparkSession, tables: CatalogTables) -> None:
 
 def load_prior_state(spark: SparkSession, tables: CatalogTables, active: DataFrame, history: DataFrame) -> None:
     """Fill freshly created tables with a prior stored state (stored layout)."""
-    active.select(*STORED_COLUMNS).write.insertInto(tables.active)
-    history.select(*STORED_COLUMNS).write.insertInto(tables.history)
+    active.select(*STORED_COLUMNS).write.insertInto(tables.active, overwrite=True)
+    history.select(*STORED_COLUMNS).write.insertInto(tables.history, overwrite=True)
 
 
 @contextlib.contextmanager

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelbase.functions.columns import list_items, parse_date_added, person_items
 from reelbase.functions.sql_text import ACTIVE_ROWS_SQL, parsed_date_sql
-from reelbase.operators.relational import count_by_key, filter_non_empty, top_k
+from reelbase.operators.relational import count_by_key, filter_non_empty, report_preview, top_k
 
 TOP_K = 20
 
@@ -198,6 +198,13 @@ def run_all_reports(active: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def print_reports(active: DataFrame, rows: int = 20) -> None:
+    """Print a heading and the first rows of every report."""
+    for name, report in REPORTS:
+        print(name.replace("_", " ").capitalize())
+        print(report_preview(report(active), rows))
+
+
 # Reference SQL: what each report returns, over the stored table catalog_active.
 _A = ACTIVE_ROWS_SQL
 _D = parsed_date_sql("date_added")
