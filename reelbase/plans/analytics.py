@@ -291,11 +291,9 @@ def similar_titles_by_people(active: DataFrame, k: int = 5, heavy_threshold: int
 
     * people on at most ``heavy_threshold`` titles ("light") pair their titles
       directly, giving every pair that shares a light person, scored exactly;
-    * for titles that share only heavily credited people, a title's best partners
-      through a set S of such people are among the first ``k + 1`` titles holding
-      all of S, ordered by people count and id (a title earlier in that order
-      shares at least as much and has no larger union). Each title therefore
-      looks only at those few titles for every subset of its heavy people.
+    * titles that share only heavily credited people are compared by their sets of such people.
+      Among titles that share equally many of a set, those with the fewest people, then the
+      smallest id, rank first. So for each set and number shared, the first ``k + 1`` titles do.
     """
     people = _people(active).checkpoint()
     credits = people.groupBy("person").agg(F.count(F.lit(1)).alias("titles"))
@@ -318,25 +316,23 @@ def similar_titles_by_people(active: DataFrame, k: int = 5, heavy_threshold: int
         .agg(F.count(F.lit(1)).alias("light_shared"))
     )
 
-    subsets = titles.where(F.size("heavy") > 0).select(
-        "show_id",
-        "size",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1).cast("long"), (F.pow(F.lit(2), F.size("heavy")) - 1).cast("long")),
-                lambda m: F.filter("heavy", lambda e, i: F.floor(m / F.pow(F.lit(2), i)) % 2 == 1),
-            )
-        ).alias("subset"),
+    known = titles.where(F.size("heavy") > 0)
+    leaders = _first_per_group(known, "heavy", ["size", "show_id"], k + 1)
+    members = leaders.select("heavy").distinct().select("heavy", F.explode("heavy").alias("person")).checkpoint()
+    overlaps = (
+        members.join(members.toDF("other_heavy", "person"), "person")
+        .groupBy("heavy", "other_heavy").agg(F.count(F.lit(1)).alias("shared"))
+    )
+    partners = overlaps.join(leaders.toDF("show_id", "size", "other_heavy"), "other_heavy").select(
+        F.struct("heavy", "shared").alias("overlap"), "size", "show_id"
     )
-    leaders = _first_per_group(subsets, "subset", ["size", "show_id"], k + 1).select(
-        "subset", F.col("show_id").alias("other_id")
+    best = _first_per_group(partners, "overlap", ["size", "show_id"], k + 1).select(
+        "overlap.heavy", F.col("show_id").alias("other_id")
     )
     heavy_pairs = (
-        subsets.join(leaders, "subset")
+        known.join(best, "heavy")
         .where(F.col("show_id") != F.col("other_id"))
-        .select("show_id", "other_id")
-        .distinct()
-        .withColumn("light_shared", F.lit(0).cast("bigint"))
+        .select("show_id", "other_id", F.lit(0).cast("bigint").alias("light_shared"))
     )
     candidates = light_pairs.unionByName(heavy_pairs).groupBy("show_id", "other_id").agg(
         F.max("light_shared").alias("light_shared")

@@ -50,3 +50,11 @@ def test_matches_sql(spark, sf001):
     got = spark_rows(queries.similar_titles_by_people(spark, sf001))
     want = duck_for(sf001).execute(analytics.SIMILAR_TITLES_BY_PEOPLE_SQL).fetchall()
     assert as_bag(got) == as_bag(want)
+
+
+def test_title_with_many_heavy_people(spark):
+    cast = ", ".join(f"Person {i}" for i in range(40))
+    rows = [("1", None, cast), ("2", None, cast), ("3", None, "Person 1")]
+    active = spark.createDataFrame(rows, "show_id string, director string, star_cast string")
+    got = {(r.show_id, r.rank, r.other_id, r.shared) for r in analytics.similar_titles_by_people(active, heavy_threshold=1).collect()}
+    assert got == {("1", 1, "2", 40), ("1", 2, "3", 1), ("2", 1, "1", 40), ("2", 2, "3", 1), ("3", 1, "1", 1), ("3", 2, "2", 1)}
