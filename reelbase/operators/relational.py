@@ -6,8 +6,6 @@ they perform and so that every step has one tested definition.
 
 from __future__ import annotations
 
-import contextlib
-import io
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,31 +18,16 @@ def filter_non_empty(df: DataFrame, *cols: str) -> DataFrame:
     return df.where(cond)
 
 
-def distinct_values(df: DataFrame, *cols: str) -> DataFrame:
-    """Distinct values of a projection (one shuffle, with partial dedup per task)."""
-    return df.select(*cols).distinct()
-
-
 def count_by_key(df: DataFrame, *keys: str | Column, name: str = "n") -> DataFrame:
     """Rows per key value; NULL is a group. Partial counts absorb hot keys before the shuffle."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def sort_rows(df: DataFrame, *keys: str | Column) -> DataFrame:
-    """Global sort. Ascending keys put NULLs first, descending keys put them last."""
-    return df.orderBy(*keys)
-
-
 def top_k(df: DataFrame, k: int, *order: str | Column) -> DataFrame:
     """First ``k`` rows of a total order; planned as a bounded per-task top-k."""
     return df.orderBy(*order).limit(k)
 
 
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Bag union by column name."""
-    return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
 def intersect_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows present in both inputs; NULL equals NULL."""
     return a.intersect(b)
@@ -64,11 +47,3 @@ def sql_over_view(spark: SparkSession, df: DataFrame, name: str, sql: str) -> Da
     """Register ``df`` as temporary view ``name`` and run ``sql`` over it."""
     df.createOrReplaceTempView(name)
     return spark.sql(sql)
-
-
-def report_preview(df: DataFrame, n: int = 20, truncate: bool = False) -> str:
-    """The text that ``df.show`` prints for the first ``n`` rows, with cells in full."""
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.show(n, truncate=truncate)
-    return out.getvalue()

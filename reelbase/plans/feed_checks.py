@@ -16,7 +16,7 @@ from reelbase.functions.columns import parse_date_added, year_from_text
 from reelbase.functions.sql_text import parsed_date_sql, year_from_text_sql
 from reelbase.operators import validation as v
 from reelbase.operators.relational import count_by_key
-from reelbase.sources.feeds import is_header_line, read_status_feed, read_title_feed, with_feed_date
+from reelbase.sources.feeds import read_status_feed, read_title_feed, with_feed_date
 from reelbase.sources.schemas import FEED_COLUMNS
 
 RAW_TITLE_COLUMNS = FEED_COLUMNS + ["feed_file"]
@@ -172,11 +172,6 @@ def file_quality(title_feed: DataFrame) -> DataFrame:
     return count_by_key(v.field_rule_outcomes(titles, keys=["feed_file"]), "feed_file", "outcome")
 
 
-def status_header_lines(status_feed: DataFrame) -> DataFrame:
-    """Status rows that are header lines carried as data."""
-    return status_feed.where(is_header_line())
-
-
 # Reference SQL over the landed tables.
 _FD = "(SELECT t.*, f.feed_date FROM {table} t LEFT JOIN feed_files f ON t.feed_file = f.file_name)"
 TITLES_WITH_DATE_SQL = _FD.format(table="title_feed")

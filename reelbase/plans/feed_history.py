@@ -37,16 +37,6 @@ def latest_title_per_id(title_feed: DataFrame, feed_files: DataFrame) -> DataFra
     return latest.select("show_id", "r.feed_date", "r.feed_file", *[f"r.{c}" for c in OTHER_COLUMNS])
 
 
-def upsert_current(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge newer rows into a keyed current table (same columns as ``latest_title_per_id``
-    plus ``delivered_at``): per id the row with the larger (feed_date, delivered_at) wins."""
-    both = current.unionByName(updates)
-    merged = both.groupBy("show_id").agg(
-        F.max(F.struct("feed_date", "delivered_at", "feed_file", *OTHER_COLUMNS)).alias("r")
-    )
-    return merged.select("show_id", "r.*")
-
-
 def _status_states(status_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     rows = with_feed_date(status_feed, feed_files).where(
         F.col("show_id").isNotNull() & F.col("status").isin("A", "I") & F.col("feed_date").isNotNull()

@@ -72,13 +72,6 @@ def loads_sql(first: str, last: str, output: str) -> str:
     )
 
 
-def quarantined_rejects_sql(feed_date: str) -> str:
-    """Rejects of one date as the rejects table stores them."""
-    from reelbase.plans.day_batch import quarantine_rejects_sql
-
-    return quarantine_rejects_sql(feed_date)
-
-
 WRITE_ACTIVE_TABLE_SQL = loads_sql(FIRST_DATE, FIRST_DATE, "active")
 WRITE_HISTORY_TABLE_SQL = loads_sql(FIRST_DATE, FIRST_DATE, "history")
 ROTATE_RETENTION_SQL = loads_sql(FIRST_DATE, FIRST_DATE, "stacked")

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.operators import graph, sketches, store
-from reelbase.plans import analytics, daily_job, day_batch, feed_checks, feed_history, ingest, learning, reports
+from reelbase.plans import (
+    analytics, daily_job, day_batch, directory, feed_checks, feed_history, feed_trends, ingest, learning, reports, withdrawal,
+)
 from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
 
@@ -534,3 +536,50 @@ def similar_titles_by_people(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_titles_by_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return learning.similar_titles_by_text(_active(spark, base_dir))
+
+
+# Watching the feeds, and directories of the catalog -------------------------------------
+
+
+def feed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaps, distinct and new values of every titles column on every feed date."""
+    titles, _, files = _feeds(spark, base_dir)
+    return feed_trends.feed_profile(titles, files)
+
+
+def title_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the titles that became active in a week, the share active in each later week."""
+    _, status, files = _feeds(spark, base_dir)
+    return feed_trends.title_survival(status, files)
+
+
+def recover_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows that pass validation once spaces, letter case and number spelling are mended."""
+    return feed_trends.recover_rejected_rows(*_feeds(spark, base_dir))
+
+
+def person_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One profile per person of the active catalog, spellings merged."""
+    return directory.person_profiles(_active(spark, base_dir))
+
+
+def search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored word index over the active catalog."""
+    table = f"{store.create_database(spark, 'search')}.search_index"
+    directory.store_index(directory.search_index(_active(spark, base_dir)), table)
+    return spark.table(table)
+
+
+def report_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of every report as numbered text; prints the first rows under the reports' headings."""
+    lines = reports.report_lines(_active(spark, base_dir))
+    reports.print_reports(lines)
+    return lines
+
+
+def withdraw_inactive_titles(spark: SparkSession, base_dir: str, until: str = LAST_FEED_DATE) -> DataFrame:
+    """Active and history tables after titles last reported inactive have moved to history."""
+    _, tables = _fresh_tables(spark, base_dir, "withdrawal")
+    _, status, files = _feeds(spark, base_dir)
+    withdrawal.withdraw_titles(spark, tables, withdrawal.last_reported_inactive(status, files, until))
+    return store.stacked_tables(spark, tables)

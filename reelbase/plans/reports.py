@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbase.functions.columns import list_items, parse_date_added, person_items
 from reelbase.functions.sql_text import ACTIVE_ROWS_SQL, parsed_date_sql
-from reelbase.operators.relational import count_by_key, filter_non_empty, report_preview, top_k
+from reelbase.operators.relational import count_by_key, filter_non_empty, top_k
 
 TOP_K = 20
 
@@ -198,11 +198,55 @@ def run_all_reports(active: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
-def print_reports(active: DataFrame, rows: int = 20) -> None:
-    """Print a heading and the first rows of every report."""
-    for name, report in REPORTS:
-        print(name.replace("_", " ").capitalize())
-        print(report_preview(report(active), rows))
+# How a report's rows are numbered: by a number, then by texts, nulls first. Other ties go by the whole line.
+REPORT_ORDER: dict[str, tuple[str, list[str]]] = {
+    "content_growth_by_year": ("year", []),
+    "peak_month_titles": ("unix_date(date_added)", ["title"]),
+    "oldest_content": ("unix_date(date_added)", ["title"]),
+    "content_by_country": ("0", ["country"]),
+    "content_by_country_and_title": ("0", ["country", "title"]),
+    "top_categories": ("-n", ["listed_in"]),
+    "standup_by_country": ("0", ["country"]),
+    "top_movie_actors": ("-n", ["actor"]),
+    "top_tv_actors": ("-n", ["actor"]),
+    "top_movie_directors": ("-n", ["director"]),
+    "top_directors_in_country": ("-n", []),
+    "tv_season_rows": ("-seasons", ["title"]),
+    "tv_season_counts": ("coalesce(-seasons, 1)", ["title"]),
+}
+
+
+def report_lines(active: DataFrame) -> DataFrame:
+    """Every row of every report as a line of text, numbered from 1 within its report.
+
+    One sort orders the lines of all reports. A line's number is its place in its sorted part plus the
+    lines of its report in earlier parts, so no report has to fit in one task.
+    """
+    def lines(seq: int, name: str, rows: DataFrame) -> DataFrame:
+        number, texts = REPORT_ORDER.get(name, ("0", []))
+        first, second = (*map(F.col, texts), F.lit(""), F.lit(""))[:2]
+        cells = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in rows.columns]
+        return rows.select(
+            F.lit(seq).alias("seq"), F.lit(name).alias("report"), F.expr(number).cast("long").alias("number"),
+            first.alias("first"), second.alias("second"), F.concat_ws("|", *cells).alias("line"),
+        )
+
+    everything = reduce(DataFrame.unionByName, (lines(seq, name, report(active)) for seq, (name, report) in enumerate(REPORTS, 1)))
+    ordered = everything.orderBy("seq", "number", "first", "second", "line").select("seq", "report", "line").checkpoint()
+    placed = ordered.withColumn("part", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id())
+    parts = placed.groupBy("seq", "part").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("seq").orderBy("part")) - F.col("n")
+    starts = parts.select("seq", "part", (before - F.col("first") + 1).alias("shift"))
+    return placed.join(starts, ["seq", "part"]).select("seq", "report", (F.col("place") + F.col("shift")).alias("pos"), "line")
+
+
+def print_reports(lines: DataFrame, rows: int = 20) -> None:
+    """Print every report's heading and its first rows, from ``report_lines``."""
+    first: dict[str, list[str]] = {name: [] for name, _ in REPORTS}
+    for row in lines.where(F.col("pos") <= rows).orderBy("seq", "pos").collect():
+        first[row.report].append(row.line)
+    for name, texts in first.items():
+        print(name.replace("_", " ").capitalize(), *texts, "", sep="\n")
 
 
 # Reference SQL: what each report returns, over the stored table catalog_active.

@@ -140,11 +140,11 @@ def test_storage_scenarios(spark, feeds):
     assert dates == {day, day - dt.timedelta(days=7)}
 
 
-def test_report_preview_prints_whole_cells(spark, feeds):
+def test_report_lines_hold_whole_cells(spark, feeds):
     titles, status = feeds
     accepted = store.to_stored_layout(v.accepted_rows(v.validate_feed(titles, status)), DAY)
-    text = rel.report_preview(reports.content_by_country(reports.scan_active_table(accepted)))
-    assert "India, France" in text and "|country" in text.replace(" ", "")
+    lines = reports.report_lines(reports.scan_active_table(accepted)).where("report = 'content_by_country'").collect()
+    assert any(r.line.startswith("India, France|") for r in lines)
 
 
 def test_sql_over_view_reads_the_named_rows(spark, feeds):
