@@ -5,9 +5,9 @@ follows as a frame of its own, so one can be read without the others. Pages with
 payloads are stored once: the one with the largest id as a response, the others as revisits
 that refer to it.
 
-Tasks write files straight to the given folder, which must be new and shared by the cluster.
-A file's name carries its task attempt; the returned manifest names the files of successful
-attempts, and files of lost or repeated attempts are removed at the end.
+Tasks write files straight to the given folder, which the cluster must share. A file's name
+carries its run and task attempt; the returned manifest names the files of successful attempts.
+At the end, the run removes what its lost or repeated attempts left; other files stay.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import base64
 import hashlib
 import itertools
 import struct
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -44,7 +45,6 @@ CONTENTS_ARROW = pa.schema([
 READ_ROWS = 200
 
 
-
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -129,6 +129,8 @@ def archive_pages(pages: DataFrame, folder: str, date: str, least_revisit_bytes:
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper"))
     rows = hashed.join(repeated, "digest", "left").select("page_id", "url", "html", refers.alias("refers_to"))
 
+    run = f"pages-{uuid.uuid4().hex}-"
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(folder)
         files.create_dir(root)
@@ -136,7 +138,7 @@ def archive_pages(pages: DataFrame, folder: str, date: str, least_revisit_bytes:
         done, records, size = [], [], 0
 
         def flush() -> None:
-            name = f"pages-{task.partitionId():05d}-{len(done):03d}-{task.taskAttemptId()}.warc.zst"
+            name = f"{run}{task.partitionId():05d}-{len(done):03d}-{task.taskAttemptId()}.warc.zst"
             with files.open_output_stream(f"{root}/{name}", compression=None) as target:
                 write_archive(target, records)
             done.append((f"{folder}/{name}", len(records)))
@@ -155,16 +157,16 @@ def archive_pages(pages: DataFrame, folder: str, date: str, least_revisit_bytes:
         )
 
     manifest = rows.mapInArrow(write, MANIFEST).checkpoint()
-    remove_strays(manifest, folder)
+    remove_strays(manifest, folder, run)
     return manifest
 
 
-def remove_strays(manifest: DataFrame, folder: str) -> None:
-    """Removes archives that lost task attempts of this run left in its folder; the driver sees file names only."""
+def remove_strays(manifest: DataFrame, folder: str, run: str) -> None:
+    """Removes archives of lost task attempts, of files whose names start with ``run`` only; the driver sees file names."""
     files, root = fs.FileSystem.from_uri(folder)
     named = {row.path.rsplit("/", 1)[1] for row in manifest.select("path").toLocalIterator()}
     for found in files.get_file_info(fs.FileSelector(root, allow_not_found=True)):
-        if found.base_name not in named:
+        if found.base_name.startswith(run) and found.base_name not in named:
             files.delete_file(found.path)
 
 

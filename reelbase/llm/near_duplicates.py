@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelbase.llm.plain_names import plainly_named
 from reelbase.llm.words import mixed, runs, slices, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -214,7 +215,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows that repeat an id stay as one if their texts are alike, as do rows without an id.
     """
-    classes = near_duplicate_classes(docs, id_col, text_col)
-    later = classes.where(~F.col(id_col).eqNullSafe(F.col("class_id"))).select(F.col(id_col).alias("gone")).distinct()
-    kept = docs.join(later, F.col(id_col).eqNullSafe(F.col("gone")), "left_anti")
-    return kept
+    plain, (own_id, text) = plainly_named(docs, id_col, text_col)
+    classes = near_duplicate_classes(plain, own_id, text)
+    later = classes.where(~F.col(own_id).eqNullSafe(F.col("class_id"))).select(F.col(own_id).alias("gone")).distinct()
+    return plain.join(later, F.col(own_id).eqNullSafe(F.col("gone")), "left_anti").toDF(*docs.columns)

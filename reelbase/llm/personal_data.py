@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbase.llm.plain_names import plainly_named
+
 MIN_SCORE = 0.8
 #: Characters on either side in which context words count.
 CONTEXT_CHARS = 40
@@ -190,9 +192,6 @@ def masked_text(text: Column, spans: Column) -> Column:
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with personal data masked in their texts; texts without any stay as they are."""
-    names = docs.columns
-    spans = "_spans_" + "_".join(names)
-    found = docs.withColumn(spans, personal_data_spans(F.col(text_col)))
-    return found.select(*(
-        masked_text(F.col(c), F.col(spans)).alias(c) if c == text_col else F.col(c) for c in names
-    ))
+    plain, (text,) = plainly_named(docs, text_col)
+    found = plain.withColumn("spans", personal_data_spans(F.col(text)))
+    return found.withColumn(text, masked_text(F.col(text), F.col("spans"))).drop("spans").toDF(*docs.columns)
