@@ -4,11 +4,12 @@ Each text is cut into overlapping sequences of ``SEED_WORDS`` words, of which th
 smallest hash among ``WINDOW`` neighbours is a seed. So any run of ``SEED_WORDS + WINDOW - 1``
 equal words gives two documents a seed in common, wherever the run stands.
 
-A seed that several documents hold is matched with the first of them only, so a passage
-in thousands of documents gives thousands of matches, not millions. The matches of
-a pair of documents are chained in order; a chain gains by every seed and pays for the gaps, and
-a Fenwick tree finds its best predecessor. Last, the words around both ends are aligned,
-which tells where the passage really starts and ends.
+A seed that several documents hold is matched with the first of them and with the one just
+before, so a passage in thousands of documents gives thousands of matches, not millions. The one
+before finds passages whose sequences also stand, piece by piece, in unrelated earlier documents.
+The matches of a pair of documents are chained in order; a chain gains by every seed and pays for
+the gaps, and a Fenwick tree finds its best predecessor. Last, the words around both ends are
+aligned, which tells where the passage really starts and ends.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbase.llm.words import runs, slices, window_hashes, word_hashes
+from reelbase.llm.words import slices, window_hashes, word_hashes
 
 SEED_WORDS = 6
 WINDOW = 20
@@ -69,7 +70,10 @@ def seed_places(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def document_seeds(docs: DataFrame) -> DataFrame:
-    """seed, doc_id and place (in words) of every seed of rows of doc_id and text, its first place in a text only."""
+    """seed, doc_id and place (in words) of every seed of rows of doc_id and text.
+
+    Of a seed that recurs within ``MIN_WORDS`` words only the first place stays: no second copy of a passage starts so near.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +84,7 @@ def document_seeds(docs: DataFrame) -> DataFrame:
                 order = np.lexsort((at, hashes[at], text))
                 at, text = at[order], text[order]
                 new = np.ones(len(at), bool)
-                new[1:] = (hashes[at][1:] != hashes[at][:-1]) | (text[1:] != text[:-1])
+                new[1:] = (hashes[at][1:] != hashes[at][:-1]) | (text[1:] != text[:-1]) | (np.diff(at) >= MIN_WORDS)
                 at, text = at[new], text[new]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[at].view(np.int64)), part.column(0).take(pa.array(text)), pa.array((at - starts[text]).astype(np.int32))],
@@ -90,17 +94,46 @@ def document_seeds(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "seed long, doc_id long, place int")
 
 
+def seed_matches(seeds: DataFrame) -> DataFrame:
+    """Every place of a seed with its first place in the first document that holds it, and in the last one before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [np.zeros(0, np.int64)] * 3
+        for batch in batches:
+            if not len(batch):
+                continue
+            carried = len(known[0])
+            seed, doc, place = (np.concatenate([k, np.asarray(c)]) for k, c in zip(known, batch.columns))
+            row = np.arange(len(seed))
+            new_seed = np.concatenate([[True], seed[1:] != seed[:-1]])
+            new_doc = new_seed | np.concatenate([[True], doc[1:] != doc[:-1]])
+            first = np.maximum.accumulate(np.where(new_seed, row, 0))
+            own = np.maximum.accumulate(np.where(new_doc, row, 0))
+            before = np.where(own > first, own[own - 1], first)
+            known = [values[np.unique([first[-1], before[-1], own[-1]])] for values in (seed, doc, place)]
+            later = (own > first) & (row >= carried)
+            a, b = np.flatnonzero(later), np.flatnonzero(later & (before > first))
+            at, other = np.concatenate([a, b]), np.concatenate([first[a], before[b]])
+            values = [doc[at], place[at].astype(np.int32), doc[other], place[other].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=["doc_id", "place", "first_id", "first_place"])
+
+    ordered = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "place")
+    return ordered.mapInArrow(run, "doc_id long, place int, first_id long, first_place int")
+
+
 def best_chains(places: np.ndarray, first_places: np.ndarray) -> list[tuple[int, int]]:
     """First and last match of each chain, best chains first; matches are sorted by ``places``.
 
     A chain's score is its seeds' words less the cost of its gaps. The tree holds, for a prefix of
     the places in the first document, the best score with the gap costs up to there added back.
     """
-    ranks = np.searchsorted(np.unique(first_places), first_places) + 1
-    size = int(ranks.max())
+    firsts = first_places.tolist()
+    rank_of = {first: rank for rank, first in enumerate(sorted(set(firsts)), 1)}
+    size = len(rank_of)
     tree: list[tuple[float, int]] = [(0.0, -1)] * (size + 1)
     scores, parents = [], []
-    for i, (place, first, rank) in enumerate(zip(places.tolist(), first_places.tolist(), ranks.tolist())):
+    for i, (place, first) in enumerate(zip(places.tolist(), firsts)):
+        rank = rank_of[first]
         travelled = GAP_COST * (place + first) / 2
         best, at = (travelled, -1), rank - 1
         while at > 0:
@@ -123,14 +156,39 @@ def best_chains(places: np.ndarray, first_places: np.ndarray) -> list[tuple[int,
     return chains
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream sorted by its first column, cut only where that column's value changes."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = np.asarray(batch.column(0))
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if kept and (cut or kept[-1].column(0)[-1].as_py() != keys[0]):
+            yield pa.concat_batches([*kept, batch.slice(0, cut)])
+            kept = []
+        elif cut:
+            yield batch.slice(0, cut)
+        kept.append(batch.slice(cut))
+    if kept:
+        yield pa.concat_batches(kept)
+
+
 def chained_matches(matches: DataFrame) -> DataFrame:
     """Chains of the matches (doc_id, place, first_id, first_place) of each pair of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches):
-            doc, place, first_doc, first_place = (np.asarray(group.column(i)) for i in range(1, 5))
-            spans = np.array(best_chains(place, first_place))
-            a, b = spans[:, 0], spans[:, 1]
+        for batch in whole_runs(batches):
+            pair, doc, place, first_doc, first_place = map(np.asarray, batch.columns)
+            new = np.ones(len(pair), bool)
+            new[1:] = (pair[1:] != pair[:-1]) | (place[1:] != place[:-1])
+            pair, doc, place, first_doc, first_place = (v[new] for v in (pair, doc, place, first_doc, first_place))
+            edges = np.concatenate([[0], np.flatnonzero(pair[1:] != pair[:-1]) + 1, [len(pair)]])
+            single = np.diff(edges) == 1
+            spans = [np.repeat(edges[:-1][single], 2).reshape(-1, 2)]
+            for start, end in zip(edges[:-1][~single].tolist(), edges[1:][~single].tolist()):
+                spans.append(np.array(best_chains(place[start:end], first_place[start:end])) + start)
+            a, b = np.concatenate(spans).T
             values = [doc[a], place[a], place[b] + SEED_WORDS, first_doc[a], first_place[a], first_place[b] + SEED_WORDS]
             yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=CHAIN_COLUMNS)
 
@@ -195,16 +253,14 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Columns: doc_id, start, end, first_id, first_start, first_end; places count words, the end
     is exclusive. ``id_col`` holds whole numbers. Documents without id or text take no part, and rows that repeat an
-    id count as one document. A passage repeated inside one document only is not reported.
+    id count as one document. A passage repeated inside one document only is not reported, nor is one
+    that lies within another passage of its document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where(
         F.col("doc_id").isNotNull() & F.col("text").isNotNull()
     )
-    seeds = document_seeds(texts)
-    first = F.min(F.struct("doc_id", "place")).alias("first")
-    repeated = seeds.groupBy("seed").agg(first, F.max("doc_id").alias("last")).where("first.doc_id < last")
-    matches = seeds.join(repeated, "seed").where("doc_id > first.doc_id").select(
-        "doc_id", "place", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")
-    ).distinct()
-    chains = chained_matches(matches).where(F.col("end") - F.col("start") >= MIN_WORDS - 2 * MARGIN).checkpoint()
-    return aligned_ends(chains, texts).where(F.col("end") - F.col("start") >= MIN_WORDS)
+    chains = chained_matches(seed_matches(document_seeds(texts))).checkpoint()
+    found = aligned_ends(chains, texts).where(F.col("end") - F.col("start") >= MIN_WORDS)
+    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_id", "first_start")
+    covered = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("covered", covered).where("covered IS NULL OR end > covered").drop("covered")

@@ -51,6 +51,17 @@ def test_shared_passages(docs):
     assert (9, 200, 270, 1, 20, 90) in got
 
 
+def test_passages_whose_pieces_stand_in_earlier_documents(spark):
+    """Documents 1 and 2 hold a part each; 3 and 4 share the whole, 4 twice."""
+    whole = words(20, 60)
+    texts = [
+        (1, words(21, 80) + whole[:34]), (2, whole[27:] + words(22, 80)), (3, words(23, 40) + whole + words(24, 40)),
+        (4, words(25, 30) + whole + words(26, 90) + whole),
+    ]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    assert {tuple(r) for r in passages.shared_passages(rows).collect()} == {(4, 30, 90, 3, 40, 100), (4, 180, 240, 3, 40, 100)}
+
+
 def test_personal_data_agrees_with_plain_patterns(spark):
     """The addresses and numbers are made up for the test."""
     patterns = {
