@@ -9,7 +9,8 @@ before, so a passage in thousands of documents gives thousands of matches, not m
 before finds passages whose sequences also stand, piece by piece, in unrelated earlier documents.
 The matches of a pair of documents are chained in order; a chain gains by every seed and pays for
 the gaps, and a Fenwick tree finds its best predecessor. Last, the words around both ends are
-aligned, which tells where the passage really starts and ends.
+aligned as far as the documents agree, with changed, inserted and missing words. So one
+common seed is enough to find a whole passage.
 """
 
 from __future__ import annotations
@@ -24,16 +25,16 @@ from pyspark.sql import functions as F
 from reelbase.llm.words import slices, window_hashes, word_hashes
 
 SEED_WORDS = 6
-WINDOW = 20
+WINDOW = 5
 #: Shortest passage reported, in words.
 MIN_WORDS = 50
 #: What a word of a gap costs a chain; a seed gains ``SEED_WORDS``, so a gap of 30 words ends a chain.
 GAP_COST = 0.2
-#: Words around a chain's ends that are aligned: no equal run beyond its last seed is longer.
-MARGIN = SEED_WORDS + WINDOW
-#: The alignment gains 1 for an equal word, loses this for another, and stops after such a loss.
-MISMATCH = 2
-MAX_LOSS = 4
+#: Words on each side of a chain that are aligned at first; twice as many follow while both documents still agree.
+MARGIN = 64
+#: The alignment gains 1 for an equal word, pays this for a changed, inserted or missing one, and stops after such a loss.
+EDIT_COST = 3
+MAX_LOSS = 8
 
 CHAINS = "doc_id long, start int, end int, first_id long, first_start int, first_end int"
 CHAIN_COLUMNS = ["doc_id", "start", "end", "first_id", "first_start", "first_end"]
@@ -196,20 +197,32 @@ def chained_matches(matches: DataFrame) -> DataFrame:
     return pairs.repartition("pair").sortWithinPartitions("pair", "place").mapInArrow(run, CHAINS)
 
 
-def reach(own: list[bytes], other: list[bytes]) -> int:
-    """How many words two sequences go on alike, a few differing words allowed."""
-    score = best = length = 0
-    for i, (a, b) in enumerate(zip(own, other), 1):
-        score += 1 if a == b else -MISMATCH
-        if score > best:
-            best, length = score, i
-        elif best - score >= MAX_LOSS:
-            break
-    return length
+def reach(own: list[int], other: list[int]) -> tuple[int, int]:
+    """How many words of each sequence belong to the stretch in which they agree, counted from their starts.
 
-
-def aligned_ends(chains: DataFrame, docs: DataFrame) -> DataFrame:
-    """The chains with their ends moved as far as the documents agree around them."""
+    For each number of edits, ``ends`` has the furthest place that every diagonal reaches.
+    """
+    best, agreed, edits, ends = 0.0, (0, 0), 0, {0: 0}
+    while ends:
+        scores = {}
+        for shift, i in ends.items():
+            j = i - shift
+            while i < len(own) and j < len(other) and own[i] == other[j]:
+                i, j = i + 1, j + 1
+            scores[shift] = score = (i + j) / 2 - EDIT_COST * edits
+            ends[shift] = i
+            if score > best:
+                best, agreed = score, (i, j)
+        edits, last, ends = edits + 1, ends, {}
+        for shift, i in last.items():
+            if best - scores[shift] < MAX_LOSS and i < len(own) and i - shift < len(other):
+                for to, at in ((shift, i + 1), (shift + 1, i + 1), (shift - 1, i)):
+                    ends[to] = max(at, ends.get(to, 0))
+    return agreed
+
+
+def extended(chains: DataFrame, docs: DataFrame, margin: int) -> DataFrame:
+    """The chains with their ends moved by up to ``margin`` words, and whether the documents may agree ``further``."""
 
     def side(document: str, start: str, end: str, first: bool) -> Column:
         return F.struct(F.col(document).alias("at"), F.col(start).alias("from"), F.col(end).alias("to"), F.lit(first).alias("first"))
@@ -217,20 +230,26 @@ def aligned_ends(chains: DataFrame, docs: DataFrame) -> DataFrame:
     sides = chains.select(*CHAIN_COLUMNS, F.explode(F.array(
         side("doc_id", "start", "end", False), side("first_id", "first_start", "first_end", True)
     )).alias("side")).select(*CHAIN_COLUMNS, "side.*")
-    texts = docs.select(F.col("doc_id").alias("at"), "text")
+    texts = docs.groupBy(F.col("doc_id").alias("at")).agg(F.max("text").alias("text"))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            before, after = [], []
-            for start, end, text in zip(*(batch.column(i).to_pylist() for i in (7, 8, 10))):
-                words = text.encode().split()
-                before.append(words[max(0, start - MARGIN):start][::-1])
-                after.append(words[end:end + MARGIN])
-            lists = [pa.array(x, pa.list_(pa.binary())) for x in (before, after)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:6], batch.column(9), *lists], names=[*CHAIN_COLUMNS, "first", "before", "after"])
+            for part in slices(batch, 10):
+                at, start, end = (np.asarray(part.column(i)) for i in (6, 7, 8))
+                new = np.concatenate([[True], at[1:] != at[:-1]])
+                words, bounds = word_hashes(part.column(10).take(pa.array(np.flatnonzero(new))))
+                words, text = words.astype(np.uint32).view(np.int32), np.cumsum(new) - 1
+                low, high = bounds[text], bounds[text + 1]
+                before = [words[max(a, b - margin):b][::-1] for a, b in zip(low, np.minimum(low + start, high))]
+                after = [words[a:min(a + margin, b)] for a, b in zip(low + end, high)]
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]), pa.int32()), pa.array(np.concatenate(x)))
+                    for x in (before, after)
+                ]
+                yield pa.RecordBatch.from_arrays([*part.columns[:6], part.column(9), *lists], names=[*CHAIN_COLUMNS, "first", "before", "after"])
 
     known = sides.join(texts, "at").select(*CHAIN_COLUMNS, "at", "from", "to", "first", "text")
-    ends = known.mapInArrow(around, f"{CHAINS}, first boolean, before array<binary>, after array<binary>")
+    ends = known.mapInArrow(around, f"{CHAINS}, first boolean, before array<int>, after array<int>")
     words = F.struct("before", "after")
     both = ends.groupBy(*CHAIN_COLUMNS).agg(
         F.max(F.when(~F.col("first"), words)).alias("own"), F.max(F.when(F.col("first"), words)).alias("other")
@@ -239,13 +258,27 @@ def aligned_ends(chains: DataFrame, docs: DataFrame) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             before, other_before, after, other_after = (batch.column(i).to_pylist() for i in range(6, 10))
-            back = np.array([reach(a, b) for a, b in zip(before, other_before)], np.int32)
-            on = np.array([reach(a, b) for a, b in zip(after, other_after)], np.int32)
+            back = np.array([reach(a, b) for a, b in zip(before, other_before)], np.int32).reshape(-1, 2)
+            on = np.array([reach(a, b) for a, b in zip(after, other_after)], np.int32).reshape(-1, 2)
+            further = (np.maximum(back, on) > margin // 2).any(axis=1)
             doc, start, end, first, first_start, first_end = map(np.asarray, batch.columns[:6])
-            values = [doc, start - back, end + on, first, first_start - back, first_end + on]
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=CHAIN_COLUMNS)
+            values = [doc, start - back[:, 0], end + on[:, 0], first, first_start - back[:, 1], first_end + on[:, 1], further]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=[*CHAIN_COLUMNS, "further"])
 
-    return both.toDF(*CHAIN_COLUMNS, "before", "other_before", "after", "other_after").mapInArrow(align, CHAINS)
+    named = both.toDF(*CHAIN_COLUMNS, "before", "other_before", "after", "other_after")
+    return named.mapInArrow(align, f"{CHAINS}, further boolean")
+
+
+def aligned_ends(chains: DataFrame, docs: DataFrame) -> DataFrame:
+    """The chains with their ends moved as far as the documents agree around them."""
+    margin, done = MARGIN, chains.limit(0)
+    while True:
+        moved = extended(chains, docs, margin).checkpoint()
+        done = done.union(moved.where("NOT further").drop("further"))
+        chains = moved.where("further").drop("further").distinct()
+        if chains.isEmpty():
+            return done
+        margin *= 2
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -62,6 +62,19 @@ def test_passages_whose_pieces_stand_in_earlier_documents(spark):
     assert {tuple(r) for r in passages.shared_passages(rows).collect()} == {(4, 30, 90, 3, 40, 100), (4, 180, 240, 3, 40, 100)}
 
 
+def test_passages_with_changed_inserted_and_missing_words(spark):
+    """Every tenth word of a 60-word passage is changed, follows a new one, or is missing; one long passage has no common seed at its ends."""
+    edits = {"changed": lambda w: ["new"], "inserted": lambda w: ["new", w], "missing": lambda w: []}
+    rows, pairs = [], set()
+    for n in range(90):
+        edit, passage = list(edits.values())[n % 3], words(1000 + n, 60)
+        copy = [x for i, w in enumerate(passage) for x in (edit(w) if i % 10 == 5 else [w])]
+        rows += [(2 * n, " ".join(words(2000 + n, 50) + passage + words(3000 + n, 50))), (2 * n + 1, " ".join(words(4000 + n, 70) + copy + words(5000 + n, 30)))]
+        pairs.add((2 * n + 1, 2 * n))
+    got = {(r.doc_id, r.first_id) for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got <= pairs and len(got) >= 0.97 * len(pairs)
+
+
 def test_personal_data_agrees_with_plain_patterns(spark):
     """The addresses and numbers are made up for the test."""
     patterns = {
