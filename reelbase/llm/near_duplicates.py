@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbase.llm.plain_names import plainly_named
@@ -150,15 +150,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return roots
 
 
-def near_duplicate_classes(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD,
-    words: int = SHINGLE_WORDS, trees: int = TREES, recall: float = RECALL,
-) -> DataFrame:
-    """One row per document: its id, class_id (the smallest id of its class) and n_links.
+def classed_texts(
+    docs: DataFrame, id_col: str, text_col: str, threshold: float, words: int, trees: int, recall: float
+) -> tuple[DataFrame, DataFrame]:
+    """Every document's id, text_key and n_shingles, and for each text with words its class.
 
-    n_links counts the other documents with at least the threshold's similarity, equal ones included.
-    Shingles are runs of ``words`` words; a shorter text is one shingle. Documents without words
-    are alone in their class, whose id is their own.
+    A class has class_id, and in ``keeper`` the id and text_key of the document that stands for it; texts have n_links.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(text.cast("binary"))).alias("text_key"), text.alias("text"))
@@ -199,10 +196,26 @@ def near_duplicate_classes(
     member = texts.select("text_key", "first_id", "copies").join(links, "text_key", "left").join(
         classes.withColumnRenamed("node", "text_key"), "text_key", "left"
     ).select("text_key", "first_id", "copies", "links", F.coalesce("root", "text_key").alias("root"))
-    least = member.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    keeper = F.struct(F.col("first_id").isNull().alias("nameless"), F.col("first_id").alias("id"), "text_key")
+    least = member.groupBy("root").agg(F.min(keeper).alias("keeper"))
     resolved = member.join(least, "root").select(
-        "text_key", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+        "text_key", F.col("keeper.id").alias("class_id"), "keeper",
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
+    return signed, resolved
+
+
+def near_duplicate_classes(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD,
+    words: int = SHINGLE_WORDS, trees: int = TREES, recall: float = RECALL,
+) -> DataFrame:
+    """One row per document: its id, class_id (the smallest id of its class) and n_links.
+
+    n_links counts the other documents with at least the threshold's similarity, equal ones included.
+    Shingles are runs of ``words`` words; a shorter text is one shingle. Documents without words
+    are alone in their class, whose id is their own.
+    """
+    signed, resolved = classed_texts(docs, id_col, text_col, threshold, words, trees, recall)
     return signed.join(resolved, "text_key", "left").select(
         F.col("id").alias(id_col),
         F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
@@ -210,12 +223,23 @@ def near_duplicate_classes(
     )
 
 
+def row_key(id_: Column, text_key: Column) -> Column:
+    """A digest of a document's id, which may be null, and its text's digest."""
+    return F.md5(F.concat(text_key, F.coalesce(F.concat(F.lit("="), id_.cast("string")), F.lit("")).cast("binary")))
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those of which a near duplicate with a smaller id stays.
+    """One document of each class of near duplicates, the one with the smallest id, and all documents without words.
 
-    Rows that repeat an id stay as one if their texts are alike, as do rows without an id.
+    Texts decide, not ids: ids may repeat or be missing. Of equal rows under one id, or without any, one stays.
     """
     plain, (own_id, text) = plainly_named(docs, id_col, text_col)
-    classes = near_duplicate_classes(plain, own_id, text)
-    later = classes.where(~F.col(own_id).eqNullSafe(F.col("class_id"))).select(F.col(own_id).alias("gone")).distinct()
-    return plain.join(later, F.col(own_id).eqNullSafe(F.col("gone")), "left_anti").toDF(*docs.columns)
+    signed, resolved = classed_texts(plain, own_id, text, THRESHOLD, SHINGLE_WORDS, TREES, RECALL)
+    stays = (F.col("text_key") == F.col("keeper.text_key")) & F.col("id").eqNullSafe(F.col("keeper.id"))
+    gone = signed.join(resolved, "text_key").where(~stays).select(row_key(F.col("id"), F.col("text_key")).alias("row_key")).distinct()
+    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    keyed = plain.withColumn("row_key", row_key(F.col(own_id), F.unhex(F.md5(whole.cast("binary")))))
+    left = keyed.join(gone, "row_key", "left_anti")
+    number = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    kept = left.withColumn("number", number).where((F.col("number") == 1) | ~whole.rlike(r"[^ \t-\r]"))
+    return kept.select(*plain.columns).toDF(*docs.columns)

@@ -45,6 +45,14 @@ def test_near_duplicates(docs):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_document_stays_of_each_class_whatever_its_id(spark):
+    """Ids are missing or repeat; every text but the copies is unique."""
+    a, b, c, d, e = (" ".join(words(30 + n, 80)) for n in range(5))
+    rows = [(1, a), (None, a), (None, b), (2, a), (2, c), (3, d), (3, d), (None, e), (None, e), (None, ""), (None, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (None, b), (2, c), (3, d), (None, e), (None, ""), (None, None)]))
+
+
 def test_shared_passages(docs):
     got = {tuple(r) for r in passages.shared_passages(docs).collect()}
     assert {(r[0], r[3]) for r in got} == {(2, 1), (3, 1), (9, 1)}
