@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -26,13 +27,12 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Lowest and highest ratio of plain to compressed bytes, by length in bytes up to the first value.
-BANDS = (
-    (512, 0.7, 4.0),
-    (2048, 1.2, 4.5),
-    (16384, 1.4, 5.0),
-    (float("inf"), 1.5, 6.0),
-)
+#: Lowest ratio of plain to compressed bytes at a length in bytes, with straight lines between. It lies between random
+#: base64 in words (at most 1.16, 1.31 and 1.45 at 200, 512 and 2048 bytes) and English, French, German and Spanish prose
+#: (at least 1.22, 1.46 and 1.92 at 256, 512 and 2048 bytes).
+LOWEST = ((200, 1.16), (256, 1.2), (300, 1.22), (400, 1.32), (512, 1.38), (1024, 1.5), (2048, 1.6))
+#: Highest ratio, by length in bytes up to the first value.
+HIGHEST = ((512, 4.0), (2048, 4.5), (16384, 5.0), (float("inf"), 6.0))
 CHUNK_BYTES = 2048
 #: A document goes when more than this share of its whole chunks lies outside their band.
 MAX_ODD_CHUNKS = 0.5
@@ -70,8 +70,8 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def in_band(size: int, ratio: float) -> bool:
-    low, high = next((low, high) for limit, low, high in BANDS if size <= limit)
-    return low <= ratio <= high
+    high = next(high for limit, high in HIGHEST if size <= limit)
+    return np.interp(size, *zip(*LOWEST)) <= ratio <= high
 
 
 def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> dict:
@@ -95,7 +95,7 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> dict:
         "ratio": ratio,
         "odd_chunks": odd_share,
         "base_failed": failed,
-        "kept": not failed and in_band(len(data), ratio) and odd_share <= MAX_ODD_CHUNKS,
+        "kept": bool(not failed and in_band(len(data), ratio) and odd_share <= MAX_ODD_CHUNKS),
     }
 
 

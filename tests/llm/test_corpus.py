@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and hand-written cases, on small rows."""
 
+import base64
 import datetime as dt
 import os
 import random
@@ -102,6 +103,28 @@ def test_personal_data_agrees_with_plain_patterns(spark):
     assert personal_data.mask_personal_data(card).first().text == "pay [CARD] or 4111 1111 1111 1112"
 
 
+def test_encoded_text_is_rejected_at_every_length():
+    """The encoded texts are random bytes made for the test; the prose is written for it."""
+    prose = (
+        "The ferry left the harbour before dawn, and only a few people stood on the deck to watch the lights of the town grow small. "
+        "Maria had brought bread, cheese and a flask of coffee, which she shared with an old man who was going to visit his daughter. "
+        "He told her about the winter when the bay froze and everyone walked to the island instead of taking the boat."
+    )
+    german = (
+        "Am Morgen ging der alte Gärtner durch den Park und sah nach den jungen Bäumen, die er im Herbst gepflanzt hatte. Einige waren "
+        "vom Frost beschädigt, doch die meisten trugen schon kleine grüne Blätter. Er setzte sich auf eine Bank, trank seinen Tee und "
+        "überlegte, welche Blumen in diesem Jahr am Brunnen wachsen sollten, damit die Kinder sich freuen."
+    )
+    compressor, rng = quality.zstandard.ZstdCompressor(level=quality.ZSTD_LEVEL), random.Random(5)
+    assert all(quality.measure(text, compressor)["kept"] for text in (prose, german))
+    for size in (300, 500, 900, 1800, 3000, 9000):
+        code = base64.b64encode(rng.randbytes(size)).decode()
+        encoded = " ".join(code[i:i + 5] for i in range(0, len(code), 5))
+        assert not quality.measure(encoded, compressor)["kept"]
+    mostly_code = prose + encoded
+    assert quality.measure(mostly_code, compressor)["odd_chunks"] > quality.MAX_ODD_CHUNKS
+
+
 def test_quality(docs):
     got = {r.doc_id: r for r in quality.quality_measures(docs).collect()}
     assert got[1].kept and got[6].kept
