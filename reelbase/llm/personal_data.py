@@ -23,6 +23,8 @@ from reelbase.llm.plain_names import plainly_named
 MIN_SCORE = 0.8
 #: Characters on either side in which context words count.
 CONTEXT_CHARS = 40
+#: So many matches of a kind with context words, each of 11 characters or more, fill ``CONTEXT_CHARS``.
+NEAR_MATCHES = 4
 
 
 def digits(match: Column) -> Column:
@@ -147,9 +149,17 @@ def _spans(text: Column, kind: Kind) -> Column:
         )
 
     def located(pieces: Column) -> Column:
-        after = F.slice(pieces["before"], F.lit(2), F.size(pieces)) if kind.context else F.array().cast("array<string>")
+        def joined(some: Column) -> Column:
+            return F.array_join(F.transform(some, lambda p: F.concat(p["before"], F.coalesce(p["match"], F.lit("")))), "")
+
+        before = after = F.array().cast("array<string>")
+        if kind.context:
+            before = F.transform(pieces, lambda p, i: F.concat(
+                joined(F.slice(pieces, F.greatest(i + 1 - NEAR_MATCHES, F.lit(1)), F.least(i, F.lit(NEAR_MATCHES)))), p["before"]
+            ))
+            after = F.transform(pieces, lambda p, i: joined(F.slice(pieces, i + 2, F.lit(NEAR_MATCHES))))
         return F.arrays_zip(
-            pieces["match"].alias("match"), pieces["before"].alias("before"), after.alias("after"), starts(pieces).alias("start")
+            pieces["match"].alias("match"), before.alias("before"), after.alias("after"), starts(pieces).alias("start")
         )
 
     pieces = F.arrays_zip(matches.alias("match"), gaps.alias("before"))

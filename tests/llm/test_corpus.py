@@ -103,6 +103,15 @@ def test_personal_data_agrees_with_plain_patterns(spark):
     assert personal_data.mask_personal_data(card).first().text == "pay [CARD] or 4111 1111 1111 1112"
 
 
+def test_context_words_reach_past_other_numbers(spark):
+    """The numbers are made up or published for tests."""
+    texts = ["card 378282246310005 / 371449635398431", "ssn 123-45-6789, 123-45-6788, 123-45-6787", "123-45-6789 123-45-6788 ssn", "ssn" + " ." * 20 + " 123-45-6789"]
+    masked = personal_data.mask_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == [
+        "card [SHORT_CARD] / [SHORT_CARD]", "ssn " + ", ".join(["[SOCIAL_NUMBER]"] * 3), "[SOCIAL_NUMBER] [SOCIAL_NUMBER] ssn", texts[3],
+    ]
+
+
 def test_encoded_text_is_rejected_at_every_length():
     """The encoded texts are random bytes made for the test; the prose is written for it."""
     prose = (
