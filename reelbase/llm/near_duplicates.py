@@ -1,8 +1,8 @@
 """Near duplicates: documents whose sets of word shingles have a Jaccard similarity over a threshold.
 
-Equal texts count once. Every text gets a MinHash signature per tree of an LSH forest. Texts
-under one prefix of a tree are compared; the prefix is shortened from the whole signature
-until the chance that a similar pair shares a prefix in some tree reaches the target recall.
+Equal texts count once. Every text gets banded MinHash signatures, one band per tree, and texts with
+an equal band are compared. All bands have one length, the longest with which a pair at the threshold
+shares a band with the target recall; it follows from the threshold before any text is read.
 Every pair that meets is then verified exactly on the shingles.
 
 A prefix that many texts share is dealt into blocks, and each pair of blocks compared
