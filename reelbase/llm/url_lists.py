@@ -1,7 +1,7 @@
 """Blocklists whose entries come and go, applied to captures as of their fetch time.
 
 A list arrives as dated entries: from ``listed_at`` on, an address (a host, which covers
-its subdomains, or a host and path prefix) is blocked under a category or, with a null
+its subdomains, a host and path prefix, or a full URL with its query) is blocked under a category or, with a null
 category, released again. Entries become validity intervals, and an as-of join gives each
 capture the entry in force for every address it falls under. The most specific entry that
 is in force decides.
@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Deepest path prefix that an entry may name.
-PATH_DEPTH = 3
-
 
 def address_parts(url: Column) -> tuple[Column, Column]:
     """Lower-case host without port and ``www.``, and the path's segments, of a URL with or without scheme."""
@@ -26,8 +23,13 @@ def address_parts(url: Column) -> tuple[Column, Column]:
     return host, F.filter(F.slice(pieces, 2, F.greatest(F.size(pieces), F.lit(1))), lambda p: p != "")
 
 
+def query_string(url: Column) -> Column:
+    """The URL's query with its question mark, or an empty text."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^?#]*+(\?[^#]+)", 1)
+
+
 def covering_addresses(url: Column) -> Column:
-    """Every address an entry could block the URL by: parent hosts, and the host with each leading path.
+    """Every address an entry could block the URL by: parent hosts, the host with each leading path, and the whole with its query.
 
     Entries for ``example.org`` cover ``a.example.org``; a URL without a host falls under none.
     """
@@ -36,15 +38,16 @@ def covering_addresses(url: Column) -> Column:
     parents = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
-    depths = F.when(F.size(path) > 0, F.sequence(F.lit(1), F.least(F.size(path), F.lit(PATH_DEPTH))))
+    depths = F.when(F.size(path) > 0, F.sequence(F.lit(1), F.size(path)))
     prefixes = F.transform(depths, lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(path, 1, i), "/")))
-    return F.when(host != "", F.array_distinct(F.concat(parents, F.coalesce(prefixes, F.array().cast("array<string>")))))
+    whole = F.array(entry_address(url))
+    return F.when(host != "", F.array_distinct(F.concat(parents, F.coalesce(prefixes, F.array().cast("array<string>")), whole)))
 
 
 def entry_address(address: Column) -> Column:
     """A list entry's address in the spelling of :func:`covering_addresses`."""
     host, path = address_parts(address)
-    return F.when(host != "", F.array_join(F.concat(F.array(host), F.slice(path, 1, PATH_DEPTH)), "/"))
+    return F.when(host != "", F.concat(F.array_join(F.concat(F.array(host), path), "/"), query_string(address)))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:

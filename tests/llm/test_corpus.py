@@ -190,6 +190,15 @@ def test_url_lists_apply_as_of_fetch(spark):
     assert {r.page_id: r.category for r in got.collect()} == {1: None, 2: "spam", 3: "adult", 4: None, 5: None, 6: None}
 
 
+def test_url_lists_keep_whole_addresses(spark):
+    day = dt.datetime(2026, 1, 1)
+    entries = [("http://a.org/1/2/3/4/5", "spam", day), ("a.org/1/2/3/4/6", None, day), ("a.org/p?id=7", "adult", day)]
+    urls = ["http://a.org/1/2/3/4/5/x", "http://a.org/1/2/3/4", "http://a.org/1/2/3/4/6", "http://a.org/p?id=7#top", "http://a.org/p?id=8", "http://a.org/p"]
+    captures = spark.createDataFrame([(i, u, day) for i, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    got = url_lists.blocked_captures(captures, spark.createDataFrame(entries, "address string, category string, listed_at timestamp"))
+    assert {r.page_id: r.category for r in got.collect()} == {0: "spam", 1: None, 2: None, 3: "adult", 4: None, 5: None}
+
+
 def test_top_k_agrees_with_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [int(x) for x in rng.integers(-2, 3, 6)]) for i in range(300)] + [(300, None), (0, [1, 1])]
