@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.llm import archives, byte_pairs, licences, mixture, near_duplicates, passages, personal_data, quality, top_k
+from reelbase.llm import archives, byte_pairs, licences, mixture, near_duplicates, passages, personal_data, phrases, quality, top_k
 from reelbase.operators.store import checkpoint_root
 from reelbase.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def encoded_texts(docs: DataFrame) -> DataFrame:
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence notices found in documents, with their similarity to the template."""
     return licences.licence_matches(read_table(spark, base_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two thousand leading collocations of each language."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
