@@ -72,7 +72,7 @@ def field_paths(value: object, at: str = "") -> set[str]:
     if isinstance(value, dict):
         return set().union(*(field_paths(v, f"{at}.{json.dumps(name)}") for name, v in value.items())) or {f"{at}{{}}"}
     if isinstance(value, list):
-        return set().union(*(field_paths(v, f"{at}[]") for v in value)) or {f"{at}[]"}
+        return set().union(*(field_paths(v, f"{at}[*]") for v in value)) or {f"{at}[]"}
     return {at}
 
 
