@@ -61,8 +61,9 @@ def climbed(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """All levels above nodes of group, place, size and node, and each group's root.
 
     A level gathers its children in slot arrays, ``nodes``; ``size`` counts the children in the group. An only child stays as it is.
+    Levels shrink, and so do their partitions.
     """
-    levels = []
+    levels, parts = [], nodes.rdd.getNumPartitions()
     most = nodes.agg(F.max("size")).first()[0] or 0
     while most > 1:
         slot = F.struct(F.col("place").alias("slot"), "node")
@@ -71,7 +72,8 @@ def climbed(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         )
         runs = runs.select("group", "place", "size", F.col("slots.node").alias("nodes"))
         node = F.when(F.col("size") > 1, digest(F.array_join("nodes", ""))).otherwise(F.element_at("nodes", 1))
-        levels.append(runs.withColumn("node", node).checkpoint())
+        parts = max(1, parts // FANOUT)
+        levels.append(runs.withColumn("node", node).coalesce(parts).checkpoint())
         nodes = levels[-1].select("group", "place", F.ceil(F.col("size") / FANOUT).alias("size"), "node")
         most = -(-most // FANOUT)
     return levels, nodes.select("group", F.col("node").alias("subroot"))
