@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import cached_property, lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbase.llm.words import BYTE_VALUES, INVERSE, ODD, mixed, powers, slices
+from reelbase.llm.words import BATCH_BYTES, BYTE_VALUES, INVERSE, ODD, mixed, powers, slices
 from reelbase.operators.store import checkpoint_root
 
 LONGEST = 4
@@ -40,15 +41,23 @@ COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 NO_LANGUAGE = "und"
 
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[ord("A"):ord("Z") + 1] += 32
-BREAK = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
-GAP = BREAK | np.isin(np.arange(256), list(b" \t"))
-LETTER_VALUES = np.where(GAP, np.uint64(0), BYTE_VALUES)
+BREAKS = bytes(byte in b".,;:!?\n\v\f\r" for byte in range(256))
+GAPS = bytes(byte in b".,;:!?\n\v\f\r \t" for byte in range(256))
+
+
+@lru_cache(2)
+def known_powers(base: int, size: int) -> np.ndarray:
+    return powers(base, size)
+
+
+def joined_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of ``data`` one after the other, and where each starts; one more entry ends the last."""
+    edges = np.concatenate([[0], np.cumsum(sizes)])
+    return data[np.arange(edges[-1]) + np.repeat(starts - edges[:-1], sizes)], edges
 
 
 class Words:
-    """The words of a batch of texts: their bytes' ``starts`` and ``ends`` in ``data``, their ``pieces`` and hashes.
+    """The words of a batch of texts with their languages, pieces and hashes.
 
     ``phrases[k]`` has the hashes of the phrases of k words that begin at each word; ``whole[k]`` tells which lie within a piece.
     """
@@ -57,41 +66,48 @@ class Words:
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         held = texts.buffers()[2]
-        raw = np.frombuffer(held, np.uint8)[offsets[0]:offsets[-1]] if held else np.zeros(0, np.uint8)
+        lowered = held[offsets[0]:offsets[-1]].to_pybytes().lower() if held else b""
         offsets = offsets - offsets[0]
-        self.data = LOWER[raw]
-        letter = np.concatenate([~GAP[self.data], [False]])
+        data = np.frombuffer(lowered + b" ", np.uint8)
+        letter = ~np.frombuffer(lowered.translate(GAPS) + b"\1", bool)
         first = np.zeros(len(letter), bool)
         first[offsets] = True
-        opens = letter & (first | np.concatenate([[True], ~letter[:-1]]))
-        closes = letter & np.concatenate([first[1:] | ~letter[1:], [True]])
-        self.starts, self.ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        self.text = np.searchsorted(offsets, self.starts, "right") - 1
-        breaks = np.concatenate([[0], np.cumsum(BREAK[self.data])])
-        self.pieces = breaks[self.starts] + self.text
-        if len(self.starts):
-            sums = np.add.reduceat(LETTER_VALUES[self.data] * powers(ODD, len(self.data)), self.starts)
-            hashes = sums * powers(INVERSE, len(self.data))[self.starts]
-        else:
-            hashes = np.zeros(0, np.uint64)
+        starts = np.flatnonzero(letter & (first | np.concatenate([[True], ~letter[:-1]])))
+        ends = np.flatnonzero(letter[:-1] & (first[1:] | ~letter[1:])) + 1
+        text = np.searchsorted(offsets, starts, "right") - 1
+        breaks = np.cumsum(np.frombuffer(b"\0" + lowered.translate(BREAKS), np.uint8), dtype=np.int32)
+        pieces = breaks[starts] + text
+        values = np.where(letter, BYTE_VALUES[data], np.uint64(0))
+        size = max(BATCH_BYTES * 2, len(data))
+        sums = np.add.reduceat(values * known_powers(ODD, size)[:len(data)], starts) if len(starts) else np.zeros(0, np.uint64)
         languages = languages.dictionary_encode()
-        self.names, self.language = languages.dictionary.to_pylist(), np.asarray(languages.indices)
-        salts = np.array([int.from_bytes(name.encode(), "little") % (1 << 64) for name in self.names], np.uint64)
-        word = mixed(hashes + mixed(salts)[self.language[self.text]])
+        self.names, self.language = languages.dictionary, np.asarray(languages.indices)[text]
+        salts = np.array([int.from_bytes(name.encode(), "little") % (1 << 64) for name in self.names.to_pylist()], np.uint64)
+        word = mixed(sums * known_powers(INVERSE, size)[starts] + mixed(salts)[self.language])
         self.phrases, self.whole = {1: word}, {1: np.ones(len(word), bool)}
         for k in range(2, LONGEST + 1):
             n = max(0, len(word) - k + 1)
             self.phrases[k] = mixed(self.phrases[k - 1][:n] * np.uint64(ODD) + word[k - 1:k - 1 + n])
-            self.whole[k] = self.pieces[:n] == self.pieces[k - 1:k - 1 + n]
+            self.whole[k] = pieces[:n] == pieces[k - 1:k - 1 + n]
+        self.data, self.starts, self.ends = data, starts, ends
+
+    @cached_property
+    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """All words, each followed by one space, and where each starts."""
+        words, edges = joined_bytes(self.data, self.starts, self.ends - self.starts + 1)
+        words[edges[1:] - 1] = ord(" ")
+        return words, edges
 
-    def phrase(self, start: int, k: int) -> bytes:
-        """The words of a phrase, joined by single spaces."""
-        return b" ".join(self.data[a:b].tobytes() for a, b in zip(self.starts[start:start + k], self.ends[start:start + k]))
+    def texts(self, at: np.ndarray, k: int) -> pa.Array:
+        """The phrases of k words from the given words on, joined by single spaces."""
+        words, starts = self.spaced
+        data, edges = joined_bytes(words, starts[at], starts[at + k] - starts[at] - 1)
+        return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
 
 
 def holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether the bit of each hash is set."""
-    bit = hashes % np.uint64(8 * len(table))
+    bit = hashes & np.uint64(8 * len(table) - 1)
     return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -108,55 +124,65 @@ def with_bits(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
 
 
 def shard_counts(texts: DataFrame, step: int, shards: int, known: dict[int, Broadcast]) -> DataFrame:
-    """phrase (its hash), started (the step in which its cycle began) and n for the phrases that take part in a step.
+    """phrase (its hash), k, started (the step in which its cycle began) and n for the phrases that take part in a step.
 
     ``known`` has the bit tables after the ``shards`` + 1 steps before; the one before the first step is empty.
     """
 
-    def begun(k: int, words: Words) -> np.ndarray:
-        """The first step at which both parts of a phrase were known, or 0 if they aren't or if its cycle is over."""
-        parts = words.phrases[k - 1]
-        started = np.zeros(len(words.phrases[k]), np.int32)
-        for s in sorted(known, reverse=True):
-            both = holds(known[s].value, parts)
-            started[both[:len(started)] & both[1:len(started) + 1]] = s + 1
-        started[started <= step - shards] = 0
-        return started
+    def taking_part(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where phrases start whose cycle is running, and the step in which it began: the first after both parts were known."""
+        parts, at = words.phrases[k - 1], np.flatnonzero(words.whole[k])
+
+        def both(s: int) -> np.ndarray:
+            return holds(known[s].value, parts[at]) & holds(known[s].value, parts[at + 1])
+
+        at = at[both(step - 1)]
+        if step > shards:
+            at = at[~both(step - shards - 1)]
+        started = np.full(len(at), step)
+        for s in range(step - 2, max(0, step - shards) - 1, -1):
+            started[both(s)] = s + 1
+        return at, started
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 0):
                 words = Words(part.column(0), part.column(1))
                 for k in range(1, LONGEST + 1):
-                    started = begun(k, words) if k > 1 else np.full(len(words.starts), int(step <= shards), np.int32)
-                    at = np.flatnonzero(words.whole[k] & (started > 0))
-                    phrase, first, n = np.unique(words.phrases[k][at], return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(phrase.view(np.int64)), pa.array(started[at][first]), pa.array(n)], names=["phrase", "started", "n"]
-                    )
+                    if k == 1:
+                        at, started = np.arange(len(words.phrases[1]) if step <= shards else 0), np.ones(1, int)
+                    else:
+                        at, started = taking_part(words, k)
+                    for begun in np.unique(started):
+                        phrase, n = np.unique(words.phrases[k][at[started == begun] if k > 1 else at], return_counts=True)
+                        same = [pa.array(np.full(len(n), value, np.int32)) for value in (k, begun)]
+                        yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), *same, pa.array(n)], names=["phrase", "k", "started", "n"])
 
-    return texts.where(F.col("shard") == (step - 1) % shards).select("text", "lang").mapInArrow(run, "phrase long, started int, n long")
+    shard = texts.where(F.col("shard") == (step - 1) % shards).select("text", "lang")
+    return shard.mapInArrow(run, "phrase long, k int, started int, n long")
 
 
 def known_phrases(texts: DataFrame, min_count: int, shards: int, filter_bits: int) -> np.ndarray:
     """The bit table of all phrases that occur often enough, after as many scans as it takes."""
     spark = texts.sparkSession
     folder = f"{checkpoint_root(spark)}/phrases-{uuid.uuid4().hex}"
-    table, open_counts = np.zeros(filter_bits // 8, np.uint8), None
+    empty = np.zeros(filter_bits // 8, np.uint8)
+    table, open_counts, found = empty, None, []
     known, sizes, step = {0: spark.sparkContext.broadcast(table)}, [0], 0
     while step < shards or sizes[-1] > sizes[-1 - shards]:
         step += 1
         counts = shard_counts(texts, step, shards, known)
         counts = counts if open_counts is None else counts.union(open_counts)
-        counts.groupBy("phrase", "started").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/step-{step}")
+        counts.groupBy("phrase", "k", "started").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/step-{step}")
         counted = spark.read.parquet(f"{folder}/step-{step}")
         open_counts = counted.where(F.col("started") > step - shards + 1)
-        table = with_bits(table, counted.where(F.col("n") >= min_count))
+        found.append(counted.where(F.col("n") >= min_count))
+        table = with_bits(table, found[-1].where(F.col("k") < LONGEST))
         known[step] = spark.sparkContext.broadcast(table)
         sizes.append(int(np.bitwise_count(table).sum()))
         if step > shards:
             known.pop(step - shards - 1).destroy()
-    return table
+    return with_bits(table, reduce(DataFrame.union, found).where(F.col("k") == LONGEST))
 
 
 def phrase_counts(texts: DataFrame, table: np.ndarray) -> DataFrame:
@@ -167,16 +193,15 @@ def phrase_counts(texts: DataFrame, table: np.ndarray) -> DataFrame:
         for batch in batches:
             for part in slices(batch, 0):
                 words = Words(part.column(0), part.column(1))
-                total = np.bincount(words.language[words.text], minlength=len(words.names))
-                found = [(name, b"", 0, n) for name, n in zip(words.names, total.tolist()) if n]
+                total = np.bincount(words.language, minlength=len(words.names))
+                found = [(words.names, pa.array([""] * len(total)), 0, total)]
                 for k in range(1, LONGEST + 1):
                     at = np.flatnonzero(words.whole[k] & holds(shared.value, words.phrases[k]))
-                    _, first, n = np.unique(words.phrases[k][at], return_index=True, return_counts=True)
-                    names = words.language[words.text[at[first]]].tolist()
-                    found += [(words.names[name], words.phrase(i, k), k, c) for name, i, c in zip(names, at[first].tolist(), n.tolist())]
-                columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.binary(), pa.int32(), pa.int64()))]
-                if found:
-                    yield pa.RecordBatch.from_arrays([columns[0], columns[1].cast(pa.string()), *columns[2:]], names=["lang", "phrase", "k", "n"])
+                    at = at[np.argsort(words.phrases[k][at])]
+                    new = np.flatnonzero(np.diff(words.phrases[k][at], prepend=~words.phrases[k][at[:1]]))
+                    found.append((words.names.take(pa.array(words.language[at[new]])), words.texts(at[new], k), k, np.diff(new, append=len(at))))
+                for names, phrase, k, n in found:
+                    yield pa.RecordBatch.from_arrays([names, phrase, pa.array(np.full(len(n), k, np.int32)), pa.array(n)], names=["lang", "phrase", "k", "n"])
 
     rows = texts.select("text", "lang").mapInArrow(run, "lang string, phrase string, k int, n long")
     return rows.groupBy("lang", "phrase", "k").agg(F.sum("n").alias("n"))
