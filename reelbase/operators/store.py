@@ -28,6 +28,12 @@ from reelbase.sources.schemas import FEED_COLUMNS, STORED_COLUMNS
 
 _TYPES = {"release_year": "INT", "created_date": "DATE", "feed_date": "DATE"}
 REJECT_COLUMNS = FEED_COLUMNS + ["rejected_data", "feed_date"]
+#: Columns and partition of the tables that keep the reports up to date.
+REPORT_TABLES = {
+    "report_parts": ("report STRING, section INT, label STRING, key ARRAY<STRING>, n BIGINT, value INT", "created_date"),
+    "report_lines": ("report STRING, line STRING, copies BIGINT", "feed_date"),
+    "report_changes": ("report STRING, line STRING, change BIGINT", "feed_date"),
+}
 
 
 @dataclass(frozen=True)
@@ -41,6 +47,9 @@ class CatalogTables:
     active_expired: str = ""
     active_preload: str = ""
     history_preload: str = ""
+    report_parts: str = ""
+    report_lines: str = ""
+    report_changes: str = ""
 
     @classmethod
     def in_database(cls, database: str) -> "CatalogTables":
@@ -52,6 +61,9 @@ class CatalogTables:
             active_expired=f"{database}.catalog_active_expired",
             active_preload=f"{database}.catalog_active_preload",
             history_preload=f"{database}.catalog_history_preload",
+            report_parts=f"{database}.report_parts",
+            report_lines=f"{database}.report_lines",
+            report_changes=f"{database}.report_changes",
         )
 
     def stored_tables(self) -> list[str]:
@@ -92,6 +104,9 @@ def create_tables(
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {tables.rejects} ({_ddl(REJECT_COLUMNS)}) USING parquet PARTITIONED BY (feed_date)"
     )
+    for name, (columns, date) in REPORT_TABLES.items():
+        if getattr(tables, name):
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {getattr(tables, name)} ({columns}, {date} DATE) USING parquet PARTITIONED BY ({date})")
     if prior is not None and not spark.catalog.tableExists(tables.load_log):
         load_prior_state(spark, tables, *prior)
     spark.sql(
@@ -176,15 +191,22 @@ def archive_rows(
     return to_stored_layout(with_status, as_of)
 
 
-def _replace_partition(
-    spark: SparkSession, table: str, part_col: str, part_value: str, rows: DataFrame, columns: list[str]
-) -> None:
-    """Make partition ``part_col = part_value`` of ``table`` hold exactly ``rows``."""
-    if rows.isEmpty():
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({part_col} = DATE '{part_value}')")
-        return
-    with dynamic_partition_overwrite(spark):
-        rows.select(*columns).write.insertInto(table, overwrite=True)
+def replace_all(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Make the table hold exactly ``rows``, which name its columns."""
+    rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+
+
+def replace_date(spark: SparkSession, table: str, rows: DataFrame, date: str) -> None:
+    """Make one date's partition of the table hold exactly ``rows``, which come without the date; no rows, no partition."""
+    *columns, part = spark.table(table).columns
+    rows.select(*columns).createOrReplaceTempView(view := f"rows_{uuid.uuid4().hex}")
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION ({part} = DATE '{date}') SELECT * FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
+def drop_partition(spark: SparkSession, table: str, date: str) -> None:
+    *_, part = spark.table(table).columns
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({part} = DATE '{date}')")
 
 
 def merge_day(
@@ -194,14 +216,18 @@ def merge_day(
 
     All batch rows carry ``created_date = load_date``, so only that partition is read
     and rewritten; rows of other dates are never touched. With ``null_safe_ids`` a
-    NULL id in the batch replaces stored NULL ids of that date.
+    NULL id in the batch replaces stored NULL ids of that date. The first load of a date has
+    nothing to merge with and is written as it is.
     """
+    if load_date not in partition_dates(spark, table):
+        replace_date(spark, table, batch, load_date)
+        return
     stored = spark.table(table).where(F.col("created_date") == _date(load_date))
     ids = batch.select(F.col("show_id").alias("batch_id")).distinct()
     cond = stored["show_id"].eqNullSafe(ids["batch_id"]) if null_safe_ids else stored["show_id"] == ids["batch_id"]
     kept = stored.join(ids, cond, "left_anti")
     merged = kept.unionByName(batch.select(*STORED_COLUMNS)).checkpoint(eager=True)
-    _replace_partition(spark, table, "created_date", load_date, merged, STORED_COLUMNS)
+    replace_date(spark, table, merged, load_date)
 
 
 def merge_dates(spark: SparkSession, table: str, batch: DataFrame, null_safe_ids: bool = False) -> None:
@@ -228,8 +254,7 @@ def replace_rejects(spark: SparkSession, table: str, rejects: DataFrame, feed_da
     The rejects never derive from the rejects table itself, so no checkpoint is
     needed before the overwrite.
     """
-    rows = rejects.select(*FEED_COLUMNS, "rejected_data", _date(feed_date).alias("feed_date"))
-    _replace_partition(spark, table, "feed_date", feed_date, rows, REJECT_COLUMNS)
+    replace_date(spark, table, rejects, feed_date)
 
 
 def partition_dates(spark: SparkSession, table: str) -> list[str]:

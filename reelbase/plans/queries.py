@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reelbase.operators import graph, sketches, store
 from reelbase.plans import (
-    analytics, daily_job, day_batch, directory, feed_checks, feed_history, feed_trends, ingest, learning, reports, withdrawal,
+    analytics, daily_job, day_batch, directory, feed_checks, feed_history, feed_trends, ingest, learning, report_upkeep, reports,
+    withdrawal,
 )
 from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
@@ -98,7 +99,8 @@ def tv_season_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.run_all_reports(_active(spark, base_dir))
+    """How many rows each of the sixteen reports has, in order."""
+    return report_upkeep.report_sizes(_active(spark, base_dir))
 
 
 # Feed reading, audits and validation ------------------------------------------------
@@ -283,6 +285,13 @@ def backfill_daily_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.stacked_tables(spark, tables)
 
 
+def report_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every load of a backfill changed in the sixteen reports: lines that came, with 1 or more, and went, below 0."""
+    tables, staged, files = _staged(spark, base_dir, "reports")
+    daily_job.backfill_daily_loads(spark, staged, tables, daily_job.feed_dates(files, FIRST_FEED_DATE, LAST_FEED_DATE))
+    return spark.table(tables.report_changes).select("feed_date", "report", "line", "change")
+
+
 def resume_backfill(spark: SparkSession, base_dir: str, stopped_after: str = RESUME_AFTER) -> DataFrame:
     """A backfill stopped after ``stopped_after`` and in the middle of the next date,
     then resumed from the load log; the final tables equal an uninterrupted backfill."""

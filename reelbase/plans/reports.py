@@ -184,20 +184,6 @@ REPORTS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
 ]
 
 
-def run_all_reports(active: DataFrame) -> DataFrame:
-    """Row count of every report, in order, as one DataFrame (one job, one scan per report).
-
-    All sixteen rows are present even when a report is empty.
-    """
-    counts = [
-        report(active).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(seq).alias("seq"), F.lit(name).alias("report"), "n"
-        )
-        for seq, (name, report) in enumerate(REPORTS, start=1)
-    ]
-    return reduce(lambda a, b: a.unionByName(b), counts)
-
-
 # How a report's rows are numbered: by a number, then by texts, nulls first. Other ties go by the whole line.
 REPORT_ORDER: dict[str, tuple[str, list[str]]] = {
     "content_growth_by_year": ("year", []),
