@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from reelbase.operators import graph, sketches, store
 from reelbase.plans import (
-    analytics, daily_job, day_batch, directory, feed_checks, feed_history, feed_trends, ingest, learning, report_upkeep, reports,
-    withdrawal,
+    analytics, daily_job, day_batch, directory, feed_checks, feed_history, feed_trends, ingest, learning, misspellings,
+    report_upkeep, reports, withdrawal,
 )
 from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
@@ -592,3 +592,8 @@ def withdraw_inactive_titles(spark: SparkSession, base_dir: str, until: str = LA
     _, status, files = _feeds(spark, base_dir)
     withdrawal.withdraw_titles(spark, tables, withdrawal.last_reported_inactive(status, files, until))
     return store.stacked_tables(spark, tables)
+
+
+def misspelled_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People of the active catalog whose names look like misspellings of better-known ones, with the name meant."""
+    return misspellings.misspelled_people(directory.person_profiles(_active(spark, base_dir)))
