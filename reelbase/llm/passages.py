@@ -5,8 +5,9 @@ smallest hash among ``WINDOW`` neighbours is a seed. So any run of ``SEED_WORDS
 equal words gives two documents a seed in common, wherever the run stands.
 
 A seed that several documents hold is matched with the first of them and with the one just
-before, so a passage in thousands of documents gives thousands of matches, not millions. The one
-before finds passages whose sequences also stand, piece by piece, in unrelated earlier documents.
+before, so a passage in thousands of documents gives thousands of matches, not millions. The sequences of
+a passage may also stand, piece by piece, in unrelated documents, which would then take all its matches. So some runs of
+``RUN_SEEDS`` successive seeds are matched in the same way: they span more of the passage than such pieces do.
 The matches of a pair of documents are chained in order; a chain gains by every seed and pays for
 the gaps, and a Fenwick tree finds its best predecessor. Last, the words around both ends are
 aligned as far as the documents agree, with changed, inserted and missing words. So one
@@ -30,8 +31,10 @@ WINDOW = 5
 MIN_WORDS = 50
 #: What a word of a gap costs a chain; a seed gains ``SEED_WORDS``, so a gap of 30 words ends a chain.
 GAP_COST = 0.2
+#: Successive seeds that make up a run, which is matched like a seed. Unrelated documents seldom hold a whole run.
+RUN_SEEDS = 6
 #: Words on each side of a chain that are aligned at first; twice as many follow while both documents still agree.
-MARGIN = 64
+MARGIN = 16
 #: The alignment gains 1 for an equal word, pays this for a changed, inserted or missing one, and stops after such a loss.
 EDIT_COST = 3
 MAX_LOSS = 8
@@ -71,7 +74,7 @@ def seed_places(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def document_seeds(docs: DataFrame) -> DataFrame:
-    """seed, doc_id and place (in words) of every seed of rows of doc_id and text.
+    """seed, doc_id and place (in words) of every seed and chosen run of seeds of rows of doc_id and text.
 
     Of a seed that recurs within ``MIN_WORDS`` words only the first place stays: no second copy of a passage starts so near.
     """
@@ -81,14 +84,20 @@ def document_seeds(docs: DataFrame) -> DataFrame:
             for part in slices(batch, 1):
                 hashes, starts = window_hashes(*word_hashes(part.column(1)), SEED_WORDS)
                 at = seed_places(hashes, starts)
+                bounds = np.searchsorted(at, starts)
+                runs, run_starts = window_hashes(hashes[at], bounds, RUN_SEEDS)
+                chosen = seed_places(runs, run_starts)
+                run_text = np.searchsorted(run_starts, chosen, "right") - 1
+                seed = np.concatenate([hashes[at], runs[chosen]])
+                at = np.concatenate([at, at[chosen - run_starts[run_text] + bounds[run_text]]])
                 text = np.searchsorted(starts, at, "right") - 1
-                order = np.lexsort((at, hashes[at], text))
-                at, text = at[order], text[order]
+                order = np.lexsort((at, seed, text))
+                seed, at, text = seed[order], at[order], text[order]
                 new = np.ones(len(at), bool)
-                new[1:] = (hashes[at][1:] != hashes[at][:-1]) | (text[1:] != text[:-1]) | (np.diff(at) >= MIN_WORDS)
-                at, text = at[new], text[new]
+                new[1:] = (seed[1:] != seed[:-1]) | (text[1:] != text[:-1]) | (np.diff(at) >= MIN_WORDS)
+                seed, at, text = seed[new], at[new], text[new]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[at].view(np.int64)), part.column(0).take(pa.array(text)), pa.array((at - starts[text]).astype(np.int32))],
+                    [pa.array(seed.view(np.int64)), part.column(0).take(pa.array(text)), pa.array((at - starts[text]).astype(np.int32))],
                     names=["seed", "doc_id", "place"],
                 )
 

@@ -71,6 +71,19 @@ def test_passages_whose_pieces_stand_in_earlier_documents(spark):
     assert {tuple(r) for r in passages.shared_passages(rows).collect()} == {(4, 30, 90, 3, 40, 100), (4, 180, 240, 3, 40, 100)}
 
 
+def test_passages_whose_pieces_stand_all_around(spark):
+    """Before each of the two documents that share a whole passage, two others hold its halves."""
+    rows, pairs = [], set()
+    for n in range(30):
+        whole, filler = words(7000 + n, 60), lambda i: words(8000 + 10 * n + i, 60)
+        halves = [filler(0) + whole[:34], whole[27:] + filler(1)]
+        texts = [*halves, filler(2) + whole + filler(3), filler(4) + whole[:34], whole[27:] + filler(5), filler(6) + whole]
+        rows += [(6 * n + i, " ".join(t)) for i, t in enumerate(texts)]
+        pairs.add((6 * n + 5, 6 * n + 2))
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_id) for r in got if r.end - r.start == 60} == pairs
+
+
 def test_passages_with_changed_inserted_and_missing_words(spark):
     """Every tenth word of a 60-word passage is changed, follows a new one, or is missing; one long passage has no common seed at its ends."""
     edits = {"changed": lambda w: ["new"], "inserted": lambda w: ["new", w], "missing": lambda w: []}
