@@ -33,8 +33,11 @@ MIN_WORDS = 50
 GAP_COST = 0.2
 #: Successive seeds that make up a run, which is matched like a seed. Unrelated documents seldom hold a whole run.
 RUN_SEEDS = 6
-#: Words on each side of a chain that are aligned at first; twice as many follow while both documents still agree.
+#: Words on each side of a chain that are aligned at first; ``WIDER`` times as many follow while both documents still agree.
 MARGIN = 16
+WIDER = 4
+#: Up to so many documents with chains, their ids go to all tasks, and only their texts are moved.
+FEW_DOCUMENTS = 1_000_000
 #: The alignment gains 1 for an equal word, pays this for a changed, inserted or missing one, and stops after such a loss.
 EDIT_COST = 3
 MAX_LOSS = 8
@@ -239,6 +242,9 @@ def extended(chains: DataFrame, docs: DataFrame, margin: int) -> DataFrame:
     sides = chains.select(*CHAIN_COLUMNS, F.explode(F.array(
         side("doc_id", "start", "end", False), side("first_id", "first_start", "first_end", True)
     )).alias("side")).select(*CHAIN_COLUMNS, "side.*")
+    needed = sides.select(F.col("at").alias("doc_id")).distinct()
+    if needed.count() <= FEW_DOCUMENTS:
+        docs = docs.join(F.broadcast(needed), "doc_id", "left_semi")
     texts = docs.groupBy(F.col("doc_id").alias("at")).agg(F.max("text").alias("text"))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,7 +293,7 @@ def aligned_ends(chains: DataFrame, docs: DataFrame) -> DataFrame:
         chains = moved.where("further").drop("further").distinct()
         if chains.isEmpty():
             return done
-        margin *= 2
+        margin *= WIDER
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
