@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelbase.operators import graph, sketches, store
 from reelbase.plans import (
     analytics, daily_job, day_batch, directory, feed_checks, feed_history, feed_trends, ingest, learning, misspellings,
-    report_upkeep, reports, withdrawal,
+    report_upkeep, reports, volume_breaks, withdrawal,
 )
 from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
@@ -597,3 +597,8 @@ def withdraw_inactive_titles(spark: SparkSession, base_dir: str, until: str = LA
 def misspelled_people(spark: SparkSession, base_dir: str) -> DataFrame:
     """People of the active catalog whose names look like misspellings of better-known ones, with the name meant."""
     return misspellings.misspelled_people(directory.person_profiles(_active(spark, base_dir)))
+
+
+def feed_volume_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of feed dates with a steady number of accepted or rejected rows; a new run is a lasting shift."""
+    return volume_breaks.feed_volume_breaks(*_feeds(spark, base_dir))
