@@ -260,13 +260,16 @@ def extend_versions(spark, table: str, title_feed: DataFrame, feed_files: DataFr
     Each title's open version (``is_current``) stands for its state so far; a new
     version starts on every later date whose state differs from the previous one.
     The open version is closed at the first new start; titles seen for the first
-    time start their first version. Rows of other titles are kept as stored.
+    time start their first version. Rows of other titles are kept as stored. Dates up to the start of a
+    title's open version are part of its history already, so the same dates again change nothing.
     """
     stored = spark.table(table)
+    open_rows = stored.where(F.col("is_current"))
+    since = open_rows.groupBy("show_id").agg(F.max("valid_from").alias("since"))
     rows = _dated_titles(title_feed, feed_files).where(F.col("feed_date").isNotNull())
-    tuples = rows.select("show_id", "feed_date", *OTHER_COLUMNS).distinct()
+    tuples = rows.select("show_id", "feed_date", *OTHER_COLUMNS).distinct().join(since, "show_id", "left")
+    tuples = tuples.where(F.col("since").isNull() | (F.col("feed_date") > F.col("since"))).drop("since")
     new_states = _states(tuples)
-    open_rows = stored.where(F.col("is_current"))
     open_states = _states(open_rows.select("show_id", F.col("valid_from").alias("feed_date"), *OTHER_COLUMNS))
     sequence = new_states.withColumn("is_new", F.lit(True)).unionByName(open_states.withColumn("is_new", F.lit(False)))
     w = Window.partitionBy("show_id").orderBy("feed_date")

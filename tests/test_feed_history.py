@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from reelbase.functions.text import name_key_text
+from reelbase.operators import store
 from reelbase.plans import feed_history, queries
 from tests.conftest import as_bag, duck_for, spark_rows
 
@@ -51,3 +52,13 @@ def test_current_table_merged_in_steps_equals_one_pass(spark, odd):
     stored = spark_rows(queries.latest_title_per_id(spark, odd))
     one_pass = spark_rows(feed_history.latest_title_per_id(titles, files))
     assert as_bag(stored) == as_bag(one_pass)
+
+
+def test_same_dates_again_change_no_versions(spark, odd):
+    titles, files = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("title_feed", "feed_files"))
+    table = f"{store.create_database(spark, 'again')}.versions"
+    feed_history.create_versions_table(spark, table)
+    feed_history.extend_versions(spark, table, titles, files)
+    once = as_bag(spark_rows(spark.table(table)))
+    feed_history.extend_versions(spark, table, titles, files)
+    assert as_bag(spark_rows(spark.table(table))) == once
