@@ -1,87 +1,144 @@
-"""Licence notices in documents, by Dice similarity over word bigrams.
+"""Licence notices and texts in documents, by Dice similarity over word bigrams.
 
-Each line of a text, and the text as a whole, is compared with licence templates after both
-are lower-cased and stripped of punctuation. Dice similarity is twice the shared bigrams over
-the sum of both sets' sizes. It can reach a threshold only if the sizes are near each other,
-so every template is filed under the sizes it could match, and an equal-size join leaves the others out.
+A passage of a text is compared with a licence template of as many words, after both are lower-cased
+and stripped of punctuation, so it matters neither where a notice stands in a line nor how it is wrapped.
+Dice similarity is twice the shared bigrams over the sum of both sets' sizes. It reaches a threshold only
+if a certain number of the template's bigrams are shared. So one of the others and one more must occur:
+these few are the template's anchors. Texts without any anchor are left out by one regular expression,
+texts shorter than the fewest shared bigrams by their size, and an anchor that does occur tells where in the text
+its template would start.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+import re
+from collections import Counter
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelbase.llm.licence_texts import WORDINGS
+
 THRESHOLD = 0.8
+BETWEEN_WORDS = r"[^\p{L}\p{N}]++"
+
+
+class Template(NamedTuple):
+    licence: str
+    n_words: int
+    pairs: list[str]
+    #: The fewest bigrams that a passage at the threshold shares.
+    fewest: int
+    #: Bigrams of which such a passage holds at least one, with their first places.
+    anchors: dict[str, int]
+
+
+def template(licence: str, wording: str, threshold: float) -> Template:
+    """Longer bigrams, and those that occur once, are the better anchors, as they are rarer in other texts."""
+    words = re.findall(r"[^\W_]+", wording.lower())
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    times = Counter(pairs)
+    fewest = math.ceil(threshold / (2 - threshold) * len(times) - 1e-9)
+    rarest = sorted(times, key=lambda pair: (times[pair], -len(pair), pair))
+    return Template(licence, len(words), list(times), fewest, {p: pairs.index(p) for p in rarest[:len(times) - fewest + 1]})
+
+
+def anchor_pattern(anchors: Iterable[str]) -> str:
+    """Finds any of the bigrams in a lower-case text; those with the same first word share a branch."""
+    following: dict[str, set[str]] = {}
+    for pair in anchors:
+        first, second = pair.split(" ")
+        following.setdefault(first, set()).add(second)
+    branches = (f"{first}{BETWEEN_WORDS}(?:{'|'.join(sorted(seconds))})" for first, seconds in sorted(following.items()))
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(branches)})(?![\p{{L}}\p{{N}}])"
 
-#: Notices by which texts commonly state their licence, by SPDX identifier or a name of the same form.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related rights to this work.",
-    "All-rights-reserved": "All rights reserved.",
-}
-
-
-def normalised(text: Column) -> Column:
-    """Lower case, with every run of characters other than letters, digits and line ends as one space."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]++", " ")
-
-
-def word_bigrams(passage: Column) -> Column:
-    """The distinct neighbouring word pairs of a normalised passage."""
-    words = F.filter(F.split(passage, "[ \n]++"), lambda w: w != "")
-    return F.array_distinct(F.zip_with(
-        F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, F.lit(2), F.size(words)),
-        lambda a, b: F.concat(a, F.lit(" "), b),
-    ))
-
-
-def filed_templates(docs: DataFrame, templates: Mapping[str, str], threshold: float) -> DataFrame:
-    """The templates' bigrams, once for every number of bigrams that could reach the threshold."""
-    rows = docs.sparkSession.createDataFrame(list(templates.items()), "licence string, template string")
-    pairs = rows.select("licence", word_bigrams(normalised(F.col("template"))).alias("template_pairs"))
-    own = F.size("template_pairs")
-    reach = (2 - threshold) / threshold
-    sizes = F.sequence(F.ceil(own / reach).cast("int"), F.floor(own * reach).cast("int"))
-    return pairs.where(own > 0).select("licence", "template_pairs", F.explode(sizes).alias("n_pairs"))
+
+def word_pairs(words: Column) -> Column:
+    """Each word with the next one; null for the last."""
+    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def scored_passages(docs: DataFrame, templates: list[Template], threshold: float) -> DataFrame:
+    """Passages of the texts (``id``, ``text``) at the threshold: id, digest, licence, start, end and score."""
+    session = docs.sparkSession
+    anchors = session.createDataFrame(
+        [(pair, at, n) for n, t in enumerate(templates) for pair, at in t.anchors.items()], "pair string, at int, template int"
+    )
+    wordings = session.createDataFrame(
+        [(n, t.licence, t.n_words, t.fewest, t.pairs) for n, t in enumerate(templates)],
+        "template int, licence string, n_words int, fewest int, template_pairs array<string>",
+    )
+    spoken = docs.where(F.col("text").rlike(anchor_pattern({p for t in templates for p in t.anchors})))
+    words = spoken.select(
+        "id", F.xxhash64("text").alias("digest"), F.array_remove(F.split("text", BETWEEN_WORDS), "").alias("words")
+    )
+    placed = words.select("id", "digest", "words", F.posexplode(word_pairs(F.col("words"))).alias("place", "pair"))
+    start = F.col("place") - F.col("at")
+    first = F.greatest(start, F.lit(0))
+    passages = (
+        placed.join(F.broadcast(anchors), "pair").join(F.broadcast(wordings), "template")
+        .where(F.size("words") > F.col("fewest"))
+        .select(
+            "id", "digest", "licence", "template_pairs", first.alias("start"),
+            F.slice("words", first + 1, start + F.col("n_words") - first).alias("passage"),
+        )
+    )
+    own = passages.withColumn("pairs", F.array_distinct(F.array_compact(word_pairs(F.col("passage")))))
+    shared = F.size(F.array_intersect("pairs", "template_pairs"))
+    scored = own.select(
+        "id", "digest", "licence", "start", (F.col("start") + F.size("passage")).alias("end"),
+        (2 * shared / (F.size("pairs") + F.size("template_pairs"))).alias("score"),
+    )
+    return scored.where(F.col("score") >= threshold)
+
+
+def closest_licences(passages: DataFrame) -> DataFrame:
+    """Of overlapping passages with different licences, those that no closer one overlaps.
+
+    Passages are first put into groups that overlap in a chain. A group keeps one passage
+    per licence, so what is compared pairwise is never more than the number of licences.
+    """
+    text = ["id", "digest"]
+    in_order = Window.partitionBy(*text).orderBy("start", "end")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = passages.withColumn("opens", F.when(F.col("start") < before, 0).otherwise(1))
+    chained = opened.withColumn("chain", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    best = chained.groupBy(*text, "chain", "licence").agg(
+        F.max(F.struct("score", (F.col("end") - F.col("start")).alias("length"), (-F.col("start")).alias("back"))).alias("best")
+    )
+    found = F.struct("best.score", "best.length", "licence", (-F.col("best.back")).alias("start"))
+
+    def hidden(one: Column, all_found: Column) -> Column:
+        return F.exists(all_found, lambda other: (
+            (other > one) & (other["start"] < one["start"] + one["length"]) & (one["start"] < other["start"] + other["length"])
+        ))
+
+    groups = best.groupBy(*text, "chain").agg(F.collect_list(found).alias("found"))
+    return groups.select("id", F.explode(F.filter("found", lambda one: ~hidden(one, F.col("found")))).alias("match"))
 
 
 def licence_matches(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    templates: Mapping[str, str] = NOTICES, threshold: float = THRESHOLD,
+    templates: Mapping[str, Iterable[str]] = WORDINGS, threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """One row per document and licence found: id, licence, score (the best) and line.
+    """One row per document and licence found: id, licence, score, start and end of the closest passage.
 
-    Of similar licences only the closest counts for a line, and of equal ones the last by name.
-    ``line`` counts from 1 and is 0 where the whole text matches best; of equal scores the first stays. Documents without a notice, or without text, have no row, and repeated
-    rows give repeated matches only as one. ``templates`` is a fixed small collection that every task receives.
+    ``start`` and ``end`` count words (runs of letters and digits) from 0, end exclusive. Where passages like
+    different licences overlap, only the closest counts; of equally close ones the longest, then the last by
+    name. Of one licence's passages the first of the closest is given. Documents without a licence, or without
+    text, have no row, and repeated rows give one. ``templates``, wordings by licence, is a fixed small
+    collection that every task receives; a wording needs at least two words.
     """
-    filed = filed_templates(docs, templates, threshold)
-    fewest = min(math.ceil(len(t.split()) / 4) for t in templates.values())
-    text = normalised(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("passage")))
-    passages = F.concat(F.array(F.struct(F.lit(0).alias("line"), text.alias("passage"))), lines)
-    spoken = F.filter(passages, lambda p: F.length(p["passage"]) > 2 * fewest)
-    pairs = docs.select(F.col(id_col).alias("id"), F.explode(spoken).alias("p")).select(
-        "id", "p.line", word_bigrams(F.col("p.passage")).alias("pairs")
+    known = [template(licence, wording, threshold) for licence, wordings in templates.items() for wording in wordings]
+    text = F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    passages = scored_passages(docs.select(F.col(id_col).alias("id"), text.alias("text")), known, threshold)
+    best = closest_licences(passages).groupBy("id", "match.licence").agg(
+        F.max(F.struct("match.score", "match.length", (-F.col("match.start")).alias("back"))).alias("best")
+    )
+    start = -F.col("best.back")
+    return best.select(
+        F.col("id").alias(id_col), "licence", "best.score", start.alias("start"), (start + F.col("best.length")).alias("end")
     )
-    sized = pairs.withColumn("n_pairs", F.size("pairs")).join(F.broadcast(filed), "n_pairs")
-    shared = F.size(F.array_intersect("pairs", "template_pairs"))
-    scored = sized.select("id", "licence", "line", (2 * shared / (F.col("n_pairs") + F.size("template_pairs"))).alias("score"))
-    closest = scored.where(F.col("score") >= threshold).groupBy("id", "line").agg(
-        F.max(F.struct("score", "licence")).alias("match")
-    ).select("id", "line", "match.*")
-    best = closest.groupBy("id", "licence").agg(F.max(F.struct("score", (-F.col("line")).alias("back"))).alias("best"))
-    return best.select(F.col("id").alias(id_col), "licence", "best.score", (-F.col("best.back")).alias("line"))

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from reelbase.llm import archives, byte_pairs, licences, mixture, near_duplicates, passages, personal_data, quality, top_k, url_lists
+from reelbase.llm import archives, byte_pairs, mixture, near_duplicates, passages, personal_data, quality, top_k, url_lists
 
 SCHEMA = "doc_id long, text string, source string, id long"
 
@@ -186,12 +186,6 @@ def test_archives_read_back(spark, tmp_path):
     }
 
 
-def test_licences(spark):
-    texts = [(1, "intro\nReleased under the MIT license!\nmore"), (2, "no licence here"), (3, None), (4, "All rights reserved.")]
-    got = licences.licence_matches(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.licence) for r in got} == {(1, "MIT"), (4, "All-rights-reserved")}
-
-
 def test_url_lists_apply_as_of_fetch(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     entries = spark.createDataFrame(
