@@ -109,6 +109,9 @@ KINDS = (
     ),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
+#: Code points in a block of text, and bytes gathered before they join the result, when spans are masked.
+BLOCK_CHARS = 500
+TAIL_BYTES = 1 << 15
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -183,21 +186,38 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def masked_text(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans become one mask."""
+    """The text with every span replaced by its kind in brackets; overlapping spans become one mask.
 
-    def mask(done: Column, span: Column) -> Column:
-        clear = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]
-        label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["text"], clear, label)).otherwise(done["text"]).alias("text"),
-        )
+    Finding a place in a text means counting its characters from the start, and each addition to a result copies it.
+    So the text is cut into blocks first, and additions gather in ``tail`` before they join the result.
+    """
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK_CHARS).cast("int")
+        count = F.ceil(end / BLOCK_CHARS).cast("int") - first
+        near = F.array_join(F.slice(blocks, first + 1, F.greatest(count, F.lit(0))), "")
+        return F.substring(near, start - first * BLOCK_CHARS + 1, end - start)
+
+    def masked(blocks: Column) -> Column:
+        def mask(done: Column, span: Column) -> Column:
+            label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            full = F.octet_length(done["tail"]) > TAIL_BYTES
+            tail = F.when(full, "").otherwise(done["tail"])
+            fresh = span["start"] >= done["at"]
+            return F.struct(
+                F.greatest(done["at"], span["end"]).alias("at"),
+                F.when(full, F.concat(done["text"], done["tail"])).otherwise(done["text"]).alias("text"),
+                F.when(fresh, F.concat(tail, cut(blocks, done["at"], span["start"]), label)).otherwise(tail).alias("tail"),
+            )
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"), F.lit("").alias("tail"))
+        return F.aggregate(by_start, start, mask, lambda done: F.concat(
+            done["text"], done["tail"], F.substring(text, done["at"] + 1, F.length(text))
+        ))
 
     by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    whole = F.aggregate(by_start, start, mask, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _with(blocks, masked)).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -11,7 +11,7 @@ A null text counts as empty; documents under ``MIN_WORDS`` words are rejected.
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.llm.plain_names import plainly_named
+from reelbase.llm.words import mixed
 
 SPACES = " \t\n\v\f\r"
+WORD = re.compile(rb"[^ \t-\r]+")
+LINE = re.compile(r"[^\n]+")
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -34,7 +37,7 @@ LOWEST = ((200, 1.16), (256, 1.2), (300, 1.22), (400, 1.32), (512, 1.38), (1024,
 #: Highest ratio, by length in bytes up to the first value.
 HIGHEST = ((512, 4.0), (2048, 4.5), (16384, 5.0), (float("inf"), 6.0))
 CHUNK_BYTES = 2048
-#: A document goes when more than this share of its whole chunks lies outside their band.
+#: A document goes when more than this share of its chunks lies outside their band.
 MAX_ODD_CHUNKS = 0.5
 ZSTD_LEVEL = 3
 
@@ -55,18 +58,30 @@ MEASURES_DDL = (
 )
 
 
-def repeated_words(words: list[bytes]) -> int:
-    """How many words lie in a three-word window that occurs at least twice."""
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+def hashes(parts: Iterator[str] | Iterator[bytes]) -> np.ndarray:
+    """Eight bytes for each part of a text, so that the parts of a long one need little memory."""
+    return np.fromiter(map(hash, parts), np.int64).view(np.uint64)
+
+
+def repeated_words(words: np.ndarray) -> int:
+    """How many words, given by their hashes, lie in a three-word window that occurs at least twice."""
+    if len(words) < 4:
+        return 0
+    windows = mixed(mixed(words[:-2]) + words[1:-1]) + words[2:]
+    _, number, times = np.unique(windows, return_inverse=True, return_counts=True)
+    if len(times) == len(windows):
         return 0
-    covered = end = 0
-    for start, window in enumerate(windows):
-        if counts[window] > 1:
-            covered += start + 3 - max(start, end)
-            end = start + 3
-    return covered
+    repeated = times[number] > 1
+    covered = np.zeros(len(words), bool)
+    for step in range(3):
+        covered[step:len(windows) + step] |= repeated
+    return int(covered.sum())
+
+
+def chunks_of(data: bytes) -> Iterator[bytes]:
+    """Chunks that cover all the data; the last one reaches back so that it is as long as the others."""
+    last = max(len(data) - CHUNK_BYTES, 0)
+    return (data[min(i, last):min(i, last) + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES))
 
 
 def in_band(size: int, ratio: float) -> bool:
@@ -78,19 +93,18 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> dict:
     """The measures and the verdict of one document."""
     text = text or ""
     data = text.encode()
-    words = data.split()
-    lines = [line for line in text.split("\n") if line.strip(SPACES)]
+    words = hashes(word[0] for word in WORD.finditer(data))
+    lines = hashes(line[0] for line in LINE.finditer(text) if line[0].strip(SPACES))
     ratio = len(data) / len(compressor.compress(data)) if data else 0.0
-    chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    odd = sum(not in_band(len(c), len(c) / len(compressor.compress(c))) for c in chunks)
-    odd_share = odd / len(chunks) if chunks else 0.0
+    odd = [not in_band(len(c), len(c) / len(compressor.compress(c))) for c in chunks_of(data)]
+    odd_share = sum(odd) / len(odd) if odd else 0.0
     repeated = repeated_words(words)
     failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
     return {
         "n_words": len(words),
         "word_chars": len(text) - sum(map(text.count, SPACES)),
         "n_symbols": sum(map(text.count, SYMBOLS)),
-        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_dup_lines": len(lines) - len(np.unique(lines)),
         "n_repeat_words": repeated,
         "ratio": ratio,
         "odd_chunks": odd_share,

@@ -152,10 +152,46 @@ def test_quality(docs):
     assert got[1].kept and got[6].kept
     assert not (got[4].kept or got[5].kept or got[7].kept or got[8].kept)
     assert got[8].n_repeat_words == 20000
-    assert quality.repeated_words(b"a b c d a b c".split()) == 6
+    assert quality.repeated_words(quality.hashes(b"a b c d a b c".split())) == 6
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == {1, 2, 3, 6, 9, None}
 
 
+def test_quality_counts_agree_with_plain_loops():
+    """Made-up texts of few words, so that windows and lines repeat, overlap and hold odd spaces."""
+    compressor, rng = quality.zstandard.ZstdCompressor(level=quality.ZSTD_LEVEL), random.Random(8)
+    for n in range(200):
+        text = "".join(rng.choice(["a", "b", "é#", "c|", "\u00a0"]) + rng.choice([" ", " ", "\n", "\t", "\r\n", "\x1c"]) for _ in range(n))
+        words = re.findall("[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search("[^\x20\x09-\x0D]", line)]
+        got = quality.measure(text, compressor)
+        assert [got[k] for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")] == [
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+            sum(line in lines[:i] for i, line in enumerate(lines)), len(repeated),
+        ]
+
+
+def test_every_byte_lies_in_a_chunk():
+    for size in (0, 1, 2047, 2048, 2049, 5000, 6144):
+        data = random.Random(size).randbytes(size)
+        chunks = list(quality.chunks_of(data))
+        assert len(chunks) == -(-size // 2048) and {len(c) for c in chunks} <= {min(size, 2048)}
+        assert b"".join(chunks[:-1]) + b"".join(chunks[-1:])[-(size - 2048 * (len(chunks) - 1)):] == data
+
+
+def test_long_texts_are_masked_piece_by_piece(spark):
+    """Made-up addresses, many in one text, with characters of two to four bytes between them."""
+    text = " é𝒳 ".join(f"write to name{n}@example.org or call" for n in range(32000))
+    overlapping = "a@1.2.3.4 and 1.2.3.4" + " x" * 700 + " b@c.de"
+    frame = spark.createDataFrame([(1, text), (2, overlapping), (3, "x" * 1000 + " a@b.cd"), (4, None)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in personal_data.mask_personal_data(frame).collect()}
+    assert got == {
+        1: re.sub(r"name[0-9]+@example\.org", "[EMAIL]", text), 2: "[EMAIL] and [IP]" + " x" * 700 + " [EMAIL]",
+        3: "x" * 1000 + " [EMAIL]", 4: None,
+    }
+
+
 def test_mixture(docs):
     rows = mixture.document_copies(docs).collect()
     assert len(rows) == docs.count()
