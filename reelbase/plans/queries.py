@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelbase.operators import graph, sketches, store
 from reelbase.plans import (
     analytics, daily_job, day_batch, directory, feed_checks, feed_history, feed_trends, ingest, learning, misspellings,
-    report_upkeep, reports, volume_breaks, withdrawal,
+    report_upkeep, reports, title_counts, volume_breaks, withdrawal,
 )
 from reelbase.sources import feeds
 from reelbase.sources.tables import read_table
@@ -259,7 +259,8 @@ def rotate_retention(spark: SparkSession, base_dir: str, feed_date: str = FIRST_
 
 def quarantine_rejects(spark: SparkSession, base_dir: str, feed_date: str = FIRST_FEED_DATE) -> DataFrame:
     """The rejects table after storing the date's rejected rows."""
-    _, tables = _fresh_tables(spark, base_dir, "quarantine")
+    tables = store.CatalogTables.in_database(store.create_database(spark, "quarantine"))
+    store.create_tables(spark, tables)
     daily_job.daily_load(spark, _day(spark, base_dir, feed_date), tables, steps=["quarantine"])
     return spark.table(tables.rejects)
 
@@ -602,3 +603,13 @@ def misspelled_people(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_volume_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of feed dates with a steady number of accepted or rejected rows; a new run is a lasting shift."""
     return volume_breaks.feed_volume_breaks(*_feeds(spark, base_dir))
+
+
+def weekly_distinct_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every feed date, about how many different titles the feeds of the seven days up to it held."""
+    titles, _, files = _feeds(spark, base_dir)
+    table = f"{store.create_database(spark, 'title_counts')}.title_sketches"
+    title_counts.create_sketch_table(spark, table)
+    title_counts.store_sketches(spark, table, feeds.with_feed_date(titles.select("show_id", "feed_file"), files))
+    sketches_by_date = spark.table(table)
+    return title_counts.distinct_titles(sketches_by_date, title_counts.trailing_ranges(sketches_by_date, 7))
