@@ -1,8 +1,9 @@
-"""Near duplicates against all pairs of texts, and a source mixture against its targets, on made-up rows."""
+"""Near duplicates against all pairs of texts, a mixture against its targets, list entries one by one; on made-up rows."""
 
+import datetime as dt
 import random
 
-from reelbase.llm import mixture, near_duplicates
+from reelbase.llm import mixture, near_duplicates, url_lists
 
 
 def shingles(text):
@@ -65,3 +66,33 @@ def test_sources_come_near_their_targets(spark):
     for name in weights:
         assert abs(targets[name] - expected[name]) < 1e-6 * total
         assert abs(taken[name] - targets[name]) <= 120
+
+
+def test_list_entries_one_by_one(spark):
+    """Every capture looks at every entry; addresses repeat, are released and listed again, also at one time."""
+    rng = random.Random(13)
+    hosts, paths = ["a.org", "b.a.org", "c.b.a.org", "ba.org", "org"], ["", "/x", "/x/y", "/xy"]
+    day = lambda n: dt.datetime(2026, 1, n)
+    entries = [(rng.choice(hosts) + rng.choice(paths), rng.choice(["spam", "adult", None]), day(rng.randint(1, 20))) for _ in range(90)]
+    captures = [(i, f"http://{rng.choice(hosts)}{rng.choice(paths)}{rng.choice(['', '/z'])}", day(rng.randint(1, 25))) for i in range(300)]
+
+    def covers(address, url):
+        host, _, path = address.partition("/")
+        own_host, _, own_path = url.removeprefix("http://").partition("/")
+        if path:
+            return host == own_host and (own_path + "/").startswith(path + "/")
+        return ("." + own_host).endswith("." + host)
+
+    def decided(url, fetched):
+        found = []
+        for address in {a for a, _, _ in entries if covers(a, url)}:
+            known = [(listed, category or "") for a, category, listed in entries if a == address and listed <= fetched]
+            if known and max(known)[1]:
+                found.append((len(address), address, max(known)[1]))
+        return max(found)[1:] if found else (None, None)
+
+    got = url_lists.blocked_captures(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame(entries, "address string, category string, listed_at timestamp"),
+    )
+    assert {r.page_id: (r.address, r.category) for r in got.collect()} == {i: decided(url, at) for i, url, at in captures}
