@@ -9,6 +9,9 @@ steps through the rows themselves. Only the random-walk score needs true edges.
 Each iteration's state is checkpointed to the session's checkpoint folder, which
 bounds the lineage of long loops and lets a lost executor resume from the last
 completed iteration.
+
+Joins ask for a merge: sizes are estimated from the stored files, which say little about how many
+rows the exploded casts have, and would have whole graphs broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -22,9 +25,9 @@ from reelbase.functions.columns import person_items
 
 
 def cast_memberships(active: DataFrame) -> DataFrame:
-    """Distinct (cast text, actor): each cast text stands for the rows that carry it."""
+    """Distinct (cast, actor): each cast, named by a digest of its text, stands for the rows that carry it."""
     casts = active.where(F.col("star_cast").isNotNull()).select("star_cast").distinct()
-    return casts.select("star_cast", F.explode(F.array_distinct(person_items("star_cast"))).alias("actor"))
+    return casts.select(F.md5("star_cast").alias("cast"), F.explode(F.array_distinct(person_items("star_cast"))).alias("actor"))
 
 
 def actors(active: DataFrame) -> DataFrame:
@@ -94,10 +97,10 @@ def collaboration_distance(active: DataFrame) -> DataFrame:
     frontier = most_credited_actor(active).select("actor", F.lit(0).alias("hops")).checkpoint()
     reached = frontier
     for hop in itertools.count(1):
-        casts = frontier.join(members, "actor").select("star_cast").distinct()
+        casts = frontier.join(members.hint("merge"), "actor").select("cast").distinct()
         ring = (
-            casts.join(members, "star_cast").select("actor").distinct()
-            .join(reached, "actor", "left_anti")
+            casts.join(members.hint("merge"), "cast").select("actor").distinct()
+            .join(reached.hint("merge"), "actor", "left_anti")
             .select("actor", F.lit(hop).alias("hops"))
             .checkpoint()
         )
