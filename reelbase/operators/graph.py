@@ -131,7 +131,7 @@ def person_rank(
     ``r(v) = (1-d)/N + d * (sum of r(u)/deg(u) over neighbours u + dangling mass / N)``,
     where actors without edges spread their score uniformly. Scores sum to 1.
 
-    Edges and scores are hash-partitioned on the actor once, so each power step
+    Edges and scores are hash-partitioned and sorted by the actor once, so each power step
     shuffles only the per-neighbour contributions. Actors without edges all share
     one score, so their mass follows a scalar recurrence on the driver. Steps run
     in rounds of ``steps_per_round``; each round is checkpointed (bounding the
@@ -141,13 +141,13 @@ def person_rank(
     """
     spark = active.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = co_appearance_edges(active).repartition(parts, "src").checkpoint()
+    edges = co_appearance_edges(active).repartition(parts, "src").sortWithinPartitions("src").checkpoint()
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     graph = (
         actors(active)
-        .join(degree.withColumnRenamed("src", "actor"), "actor", "left")
+        .join(degree.withColumnRenamed("src", "actor").hint("merge"), "actor", "left")
         .select("actor", F.coalesce("deg", F.lit(0)).alias("deg"))
-        .repartition(parts, "actor")
+        .repartition(parts, "actor").sortWithinPartitions("actor")
         .checkpoint()
     )
     counts = graph.agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("deg") == 0, 1).otherwise(0)).alias("nd")).first()
@@ -159,19 +159,20 @@ def person_rank(
     while True:
         current = ranks
         for _ in range(steps_per_round):
+            shares = current.where("deg > 0").select(F.col("actor").alias("src"), (F.col("score") / F.col("deg")).alias("c"))
             contrib = (
-                edges.join(current.select(F.col("actor").alias("src"), (F.col("score") / F.col("deg")).alias("c")), "src")
+                edges.join(shares.hint("merge"), "src")
                 .groupBy("dst")
                 .agg(F.sum("c").alias("c"))
             )
             teleport = (1 - damping) / n + damping * dangling / n
-            current = graph.join(contrib.withColumnRenamed("dst", "actor"), "actor", "left").select(
+            current = graph.join(contrib.withColumnRenamed("dst", "actor").hint("merge"), "actor", "left").select(
                 "actor", "deg", (F.lit(teleport) + damping * F.coalesce("c", F.lit(0.0))).alias("score")
             )
             dangling = n_dangling * teleport
         current = current.checkpoint()
         change = (
-            current.join(ranks.select("actor", F.col("score").alias("before")), "actor")
+            current.join(ranks.select("actor", F.col("score").alias("before")).hint("merge"), "actor")
             .agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("before")))
             .first()[0]
         )
