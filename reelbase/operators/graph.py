@@ -59,19 +59,19 @@ def actor_components(active: DataFrame) -> DataFrame:
     )
     while True:
         offered = (
-            edges.join(labels.withColumnRenamed("actor", "dst"), "dst")
+            edges.join(labels.withColumnRenamed("actor", "dst").hint("merge"), "dst")
             .groupBy(F.col("src").alias("actor"))
             .agg(F.min("component").alias("offered"))
         )
-        merged = labels.join(offered, "actor", "left").select(
+        merged = labels.join(offered.hint("merge"), "actor", "left").select(
             "actor", F.least("component", F.coalesce("offered", "component")).alias("component")
         )
         jump = merged.select(F.col("actor").alias("component"), F.col("component").alias("via"))
-        jumped = merged.join(jump, "component", "left").select(
+        jumped = merged.join(jump.hint("merge"), "component", "left").select(
             "actor", F.least("component", F.coalesce("via", "component")).alias("component")
         ).checkpoint()
         changed = (
-            jumped.join(labels.withColumnRenamed("component", "before"), "actor")
+            jumped.join(labels.withColumnRenamed("component", "before").hint("merge"), "actor")
             .where(F.col("component") != F.col("before"))
             .limit(1)
             .count()
