@@ -96,7 +96,7 @@ def near_duplicate_pairs(
             )
         ).alias("band", "key"),
     )
-    a = keys.alias("a")
+    a = keys.alias("a").hint("merge")
     b = keys.alias("b")
     candidates = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
@@ -106,7 +106,8 @@ def near_duplicate_pairs(
     )
     wa = sets.select(F.col("show_id").alias("show_id_a"), F.col("words").alias("wa"))
     wb = sets.select(F.col("show_id").alias("show_id_b"), F.col("words").alias("wb"))
-    scored = candidates.join(wa, "show_id_a").join(wb, "show_id_b").select(
+    # Word sets are much larger than the stored files suggest, so they are merged rather than held whole by every task.
+    scored = candidates.join(wa.hint("merge"), "show_id_a").join(wb.hint("merge"), "show_id_b").select(
         "show_id_a",
         "show_id_b",
         (F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))).alias("similarity"),
