@@ -26,12 +26,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbase.llm.words import BATCH_BYTES, BYTE_VALUES, INVERSE, ODD, mixed, powers, slices
+from reelbase.llm.words import BYTE_VALUES, INVERSE, ODD, mixed, powers, slices
 from reelbase.operators.store import checkpoint_root
 
 LONGEST = 4
 MIN_COUNT = 30
 SHARDS = 2
+#: Bytes of text hashed at a time; the arrays of a task take about 70 times as much.
+PART_BYTES = 1 << 20
 #: A power of two. With more frequent phrases than an eighth of this, a larger table saves counting.
 FILTER_BITS = 1 << 26
 #: Bits that Spark's bitmap functions keep in one value.
@@ -78,8 +80,9 @@ class Words:
         breaks = np.cumsum(np.frombuffer(b"\0" + lowered.translate(BREAKS), np.uint8), dtype=np.int32)
         pieces = breaks[starts] + text
         values = np.where(letter, BYTE_VALUES[data], np.uint64(0))
-        size = max(BATCH_BYTES * 2, len(data))
-        sums = np.add.reduceat(values * known_powers(ODD, size)[:len(data)], starts) if len(starts) else np.zeros(0, np.uint64)
+        size = max(PART_BYTES * 5 // 4, len(data))
+        values *= known_powers(ODD, size)[:len(data)]
+        sums = np.add.reduceat(values, starts) if len(starts) else np.zeros(0, np.uint64)
         languages = languages.dictionary_encode()
         self.names, self.language = languages.dictionary, np.asarray(languages.indices)[text]
         salts = np.array([int.from_bytes(name.encode(), "little") % (1 << 64) for name in self.names.to_pylist()], np.uint64)
@@ -146,7 +149,7 @@ def shard_counts(texts: DataFrame, step: int, shards: int, known: dict[int, Broa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, PART_BYTES):
                 words = Words(part.column(0), part.column(1))
                 for k in range(1, LONGEST + 1):
                     if k == 1:
@@ -191,7 +194,7 @@ def phrase_counts(texts: DataFrame, table: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, PART_BYTES):
                 words = Words(part.column(0), part.column(1))
                 total = np.bincount(words.language, minlength=len(words.names))
                 found = [(words.names, pa.array([""] * len(total)), 0, total)]

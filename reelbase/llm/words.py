@@ -75,10 +75,10 @@ def window_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.
     return mixed(total), starts
 
 
-def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``BATCH_BYTES`` of text, so that the arrays above stay small."""
+def slices(batch: pa.RecordBatch, column: int, part_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``part_bytes`` of text, so that the arrays above stay small."""
     sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0)).astype(np.int64)
-    parts = np.cumsum(sizes) // BATCH_BYTES
+    parts = np.cumsum(sizes) // part_bytes
     edges = np.flatnonzero(np.diff(parts)) + 1
     for start, end in zip([0, *edges], [*edges, len(batch)]):
         if end > start:

@@ -2,11 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from reelbase.llm import phrases
+from reelbase.llm.words import slices
 
 
 def every_phrase(rows):
@@ -62,3 +65,15 @@ def test_without_frequent_phrases(spark):
     frame = spark.createDataFrame([(None, None, 1), ("en", "one two", 2)], "lang string, text string, n int")
     assert phrases.collocations(frame, filter_bits=1 << 15).count() == 0
     assert phrases.collocations(frame.limit(0), filter_bits=1 << 15).count() == 0
+
+
+def test_long_batches_are_hashed_in_parts():
+    """What a task holds follows the size of a part: 8 MB of made-up text must not take over 100 MB."""
+    texts = pa.RecordBatch.from_arrays([pa.array(["some words " * 1000] * 750), pa.array(["en"] * 750)], names=["text", "lang"])
+    phrases.known_powers.cache_clear()
+    tracemalloc.start()
+    for part in slices(texts, 0, phrases.PART_BYTES):
+        phrases.Words(part.column(0), part.column(1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
