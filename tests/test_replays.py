@@ -64,6 +64,22 @@ def test_replays_give_the_same_tables(spark, feeds, replay):
     }
 
 
+def test_reports_missing_after_a_stop_are_caught_up(spark, feeds):
+    changes = []
+    for stopped in (False, True):
+        database = store.create_database(spark, "behind")
+        tables = store.CatalogTables.in_database(database)
+        store.create_tables(spark, tables)
+        staged = daily_job.stage_feeds(spark, *feeds, database)
+        if stopped:
+            daily_job.backfill_daily_loads(spark, staged, tables, DAYS[:1], retention_days=1)
+            daily_job.daily_load(spark, staged.batch(spark, DAYS[1]), tables, 1, steps=daily_job.TABLE_STEPS)
+            daily_job.daily_load(spark, staged.batch(spark, DAYS[2]), tables, 1, steps=["active"])
+        daily_job.backfill_daily_loads(spark, staged, tables, DAYS, retention_days=1)
+        changes.append(sorted(map(tuple, spark.table(tables.report_changes).collect())))
+    assert changes[0] == changes[1] and {str(c[-1]) for c in changes[0]} == set(DAYS[:2])
+
+
 def test_command_line_loads_csv_files_and_prints_reports(spark, tmp_path, capsys):
     lines = [",".join(v or "" for v in title_row(i, kind)) for i, kind in [("1", "Movie"), ("2", "Play"), ("3", "TV Show")]]
     (tmp_path / "titles.csv").write_text("\n".join([",".join(FEED_COLUMNS), *lines]))
