@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelbase.operators import store
 from reelbase.plans import day_batch, load_sql, queries
 from tests.conftest import as_bag, duck_for, spark_rows
 
@@ -23,3 +24,12 @@ def test_store_query_matches_sql(spark, request, folder_name, name, sql):
     got = spark_rows(getattr(queries, name)(spark, folder))
     want = duck_for(folder).execute(sql).fetchall()
     assert as_bag(got) == as_bag(want)
+
+
+def test_few_rows_of_a_date_are_written_as_one_file(spark):
+    tables = store.CatalogTables.in_database(store.create_database(spark, "files"))
+    store.create_tables(spark, tables)
+    lines = spark.range(0, 80, 1, 8).selectExpr("'content_types' AS report", "string(id) AS line", "1L AS copies")
+    store.replace_date(spark, tables.report_lines, lines.persist(), "2021-01-04")
+    stored = spark.table(tables.report_lines)
+    assert stored.count() == 80 and len(stored.inputFiles()) == 1
