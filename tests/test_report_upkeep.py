@@ -45,6 +45,30 @@ def test_changes_of_each_load(spark, feeds):
     assert len(store.partition_dates(spark, tables.report_lines)) == 2
 
 
+def test_a_replay_updates_the_reports_of_several_loads_together(spark, feeds, monkeypatch):
+    """With and without earlier rows under the last date, which its load replaces."""
+    updates, update = [], report_upkeep.update_reports
+    monkeypatch.setattr(report_upkeep, "update_reports", lambda *args, **options: updates.append(sorted(args[2])) or update(*args, **options))
+    for prior_date, together in ((None, [DAYS]), (DAYS[-1], [[d] for d in DAYS])):
+        changes = []
+        for replayed in (False, True):
+            database = store.create_database(spark, "together")
+            tables = store.CatalogTables.in_database(database)
+            store.create_tables(spark, tables)
+            if prior_date:
+                spark.sql(f"INSERT INTO {tables.active} (show_id, type, title, status, created_date) VALUES ('1', 'Movie', 'Old', 'A', DATE '{prior_date}')")
+            staged = daily_job.stage_feeds(spark, *feeds, database)
+            updates.clear()
+            if replayed:
+                daily_job.backfill_daily_loads(spark, staged, tables, DAYS, retention_days=3)
+                assert updates == together
+            else:
+                for day in DAYS:
+                    daily_job.daily_load(spark, staged.batch(spark, day), tables, retention_days=3)
+            changes.append(sorted(map(tuple, spark.table(tables.report_changes).collect())))
+        assert changes[0] == changes[1] and changes[0]
+
+
 def test_reports_without_rows(spark):
     active = spark.read.parquet(f"{data_dir('odd')}/catalog_active.parquet").limit(0)
     assert [(r.seq, r.n) for r in report_upkeep.report_sizes(active).orderBy("seq").collect()] == [(i, 0) for i in range(1, 17)]
