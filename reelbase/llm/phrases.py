op11_collocations: leave the counts of rare phrases in their shard

Symptom: on five times the text, shuffled data grew 6.7 times, and CPU seconds grew faster than the text.
Evidence: on 0.51 GB the search wrote the counts of all candidate phrases, mostly rare ones, read them again in the next step and shuffled them a second time; 139.2 million rows were read.
Fix: a phrase is known once one shard holds its share of the threshold, which no frequent phrase can miss. Only such phrases are stored, and known ones are no longer counted while searching. The last scan still counts by text, so results are the same.
Effect: at 0.6 GB of input CPU 1471 -> 1054 s, shuffle 2.23 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 5.44 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 15475 -> 12176 s, shuffle 29.87 -> 24.76 GB, spill 21.22 -> 11.82 GB, read 69.12 -> 54.34 GB, longest task 166 -> 142 s, peak JVM execution memory of a task 879 -> 879 MB; with hot keys, at 0.6 GB of input CPU 583 -> 418 s, shuffle 0.59 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.59 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 135 -> 104 MB.

@@ -2,13 +2,17 @@
 
 Frequent phrases are found by dynamic itemset counting. The texts are dealt into shards, which are
 scanned in turn, over and over. Phrases of all lengths are counted in the same scans: a longer
-phrase joins in as soon as its first words and its last words, one fewer each, are known to
-reach the threshold, and leaves after one full cycle, when every shard has been counted. So the
-longer phrases don't wait until all shorter ones are done.
+phrase joins in as soon as its first words and its last words, one fewer each, are known as
+possibly frequent, and leaves when it is known itself, or after one full cycle, when every shard has been
+counted. So the longer phrases don't wait until all shorter ones are done.
 
-Which phrases have reached the threshold is kept in a table of ``FILTER_BITS`` bits, one for each
-value of a hash. Its size is fixed, so every task can have it. Two phrases with one bit only cause
-needless counting: a last scan counts the phrases found by their text.
+A phrase becomes known when one shard holds its share of the threshold, which is the threshold
+divided by the number of shards. Whatever reaches the threshold has its share in at least one shard, so no
+frequent phrase is missed, and the counts of the many rare ones end with their shard.
+
+Which phrases are known is kept in a table of ``FILTER_BITS`` bits, one for each
+value of a hash. Its size is fixed, so every task can have it. Two phrases with one bit, or a phrase that has its
+share but misses the threshold, only cause needless counting: a last scan counts the phrases found by their text.
 
 Texts are lower-cased (A to Z) and cut into pieces at ``.,;:!?`` and line breaks; words are what spaces
 and tabs separate. Phrases lie within a piece.
@@ -127,59 +131,50 @@ def with_bits(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
 
 
 def shard_counts(texts: DataFrame, step: int, shards: int, known: dict[int, Broadcast]) -> DataFrame:
-    """phrase (its hash), k, started (the step in which its cycle began) and n for the phrases that take part in a step.
+    """phrase (its hash), k and n for the phrases that take part in a step, in the shard of that step.
 
     ``known`` has the bit tables after the ``shards`` + 1 steps before; the one before the first step is empty.
     """
 
-    def taking_part(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where phrases start whose cycle is running, and the step in which it began: the first after both parts were known."""
-        parts, at = words.phrases[k - 1], np.flatnonzero(words.whole[k])
+    def taking_part(words: Words, k: int) -> np.ndarray:
+        """Where phrases start that are not known yet, though both parts are, and were not yet a full cycle ago."""
+        at = np.flatnonzero(words.whole[k])
+        if k == 1:
+            at = at if step <= shards else at[:0]
+        else:
+            parts = words.phrases[k - 1]
 
-        def both(s: int) -> np.ndarray:
-            return holds(known[s].value, parts[at]) & holds(known[s].value, parts[at + 1])
+            def both(s: int) -> np.ndarray:
+                return holds(known[s].value, parts[at]) & holds(known[s].value, parts[at + 1])
 
-        at = at[both(step - 1)]
-        if step > shards:
-            at = at[~both(step - shards - 1)]
-        started = np.full(len(at), step)
-        for s in range(step - 2, max(0, step - shards) - 1, -1):
-            started[both(s)] = s + 1
-        return at, started
+            at = at[both(step - 1)]
+            at = at[~both(step - shards - 1)] if step > shards else at
+        return at[~holds(known[step - 1].value, words.phrases[k][at])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 0, PART_BYTES):
                 words = Words(part.column(0), part.column(1))
                 for k in range(1, LONGEST + 1):
-                    if k == 1:
-                        at, started = np.arange(len(words.phrases[1]) if step <= shards else 0), np.ones(1, int)
-                    else:
-                        at, started = taking_part(words, k)
-                    for begun in np.unique(started):
-                        phrase, n = np.unique(words.phrases[k][at[started == begun] if k > 1 else at], return_counts=True)
-                        same = [pa.array(np.full(len(n), value, np.int32)) for value in (k, begun)]
-                        yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), *same, pa.array(n)], names=["phrase", "k", "started", "n"])
+                    phrase, n = np.unique(words.phrases[k][taking_part(words, k)], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(np.full(len(n), k, np.int32)), pa.array(n)], names=["phrase", "k", "n"])
 
     shard = texts.where(F.col("shard") == (step - 1) % shards).select("text", "lang")
-    return shard.mapInArrow(run, "phrase long, k int, started int, n long")
+    return shard.mapInArrow(run, "phrase long, k int, n long")
 
 
 def known_phrases(texts: DataFrame, min_count: int, shards: int, filter_bits: int) -> np.ndarray:
-    """The bit table of all phrases that occur often enough, after as many scans as it takes."""
+    """The bit table of all phrases that may occur often enough, after as many scans as it takes."""
     spark = texts.sparkSession
     folder = f"{checkpoint_root(spark)}/phrases-{uuid.uuid4().hex}"
-    empty = np.zeros(filter_bits // 8, np.uint8)
-    table, open_counts, found = empty, None, []
+    share = -(-min_count // shards)
+    table, found = np.zeros(filter_bits // 8, np.uint8), []
     known, sizes, step = {0: spark.sparkContext.broadcast(table)}, [0], 0
     while step < shards or sizes[-1] > sizes[-1 - shards]:
         step += 1
-        counts = shard_counts(texts, step, shards, known)
-        counts = counts if open_counts is None else counts.union(open_counts)
-        counts.groupBy("phrase", "k", "started").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/step-{step}")
-        counted = spark.read.parquet(f"{folder}/step-{step}")
-        open_counts = counted.where(F.col("started") > step - shards + 1)
-        found.append(counted.where(F.col("n") >= min_count))
+        counts = shard_counts(texts, step, shards, known).groupBy("phrase", "k").agg(F.sum("n").alias("n"))
+        counts.where(F.col("n") >= share).select("phrase", "k").write.parquet(f"{folder}/step-{step}")
+        found.append(spark.read.parquet(f"{folder}/step-{step}"))
         table = with_bits(table, found[-1].where(F.col("k") < LONGEST))
         known[step] = spark.sparkContext.broadcast(table)
         sizes.append(int(np.bitwise_count(table).sum()))

@@ -5,8 +5,10 @@ import re
 import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelbase.llm import phrases
 from reelbase.llm.words import slices
@@ -77,3 +79,25 @@ def test_long_batches_are_hashed_in_parts():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 100e6
+
+
+def test_phrases_spread_over_the_shards_need_no_further_cycle(spark, monkeypatch):
+    """Every phrase has half of its occurrences in each shard, so one more word is known after each step."""
+    steps = []
+    counts = phrases.shard_counts
+    monkeypatch.setattr(phrases, "shard_counts", lambda texts, step, *rest: steps.append(step) or counts(texts, step, *rest))
+    texts = spark.createDataFrame([("one two three four", "en", i % 2) for i in range(10)], "text string, lang string, shard int")
+    table = phrases.known_phrases(texts, 10, 2, 1 << 20)
+    assert steps == [1, 2, 3, 4, 5]
+    assert {(r.phrase, r.n) for r in phrases.phrase_counts(texts, table).where("k = 4").collect()} == {("one two three four", 10)}
+
+
+def test_known_phrases_are_not_counted_again(spark):
+    """Only the words that the first shard left open are counted in the second one."""
+    rows = [("one two", "en", 0)] * 5 + [("one six", "en", 1)] * 5
+    texts = spark.createDataFrame(rows, "text string, lang string, shard int")
+    empty = np.zeros(1 << 17, np.uint8)
+    known = {0: spark.sparkContext.broadcast(empty)}
+    known[1] = spark.sparkContext.broadcast(phrases.with_bits(empty, phrases.shard_counts(texts, 1, 2, known)))
+    counted = phrases.shard_counts(texts, 2, 2, known).where("k = 1")
+    assert [r.n for r in counted.groupBy("phrase").agg(F.sum("n").alias("n")).collect()] == [5]
